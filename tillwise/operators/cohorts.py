@@ -167,29 +167,42 @@ def new_member_cohort(sales: DataFrame, period: Period = CURRENT, strict: bool =
             .distinct())
 
 
-def activation_flags(sales: DataFrame, period: Period = CURRENT, policy: VoucherPolicy = POLICY,
-                     strict: bool = False) -> DataFrame:
-    """Per customer registering in the period: 1 if a welcome-voucher line of that
-    customer is dated on any of its in-period registration dates, else 0.
-
-    One grouped pass instead of a self-join: per customer, the set of in-period
-    registration dates and the set of welcome-voucher order dates. Both sets are
-    bounded by the number of calendar days, whatever the customer's line count.
+def activation_state(sales: DataFrame, period: Period = CURRENT, policy: VoucherPolicy = POLICY,
+                     strict: bool = False, with_activity: bool = False) -> DataFrame:
+    """Per customer registering in the period: its in-period registration dates,
+    its welcome-voucher order dates and ``used_same_day`` (1 when the two sets
+    meet). With ``with_activity`` it also carries the first cohort date and the
+    customer's last order date and last welcome-voucher date over all lines.
+
+    One grouped pass instead of a self-join. Both date sets are bounded by the
+    number of calendar days, whatever the customer's line count.
     """
     reg = C.registration("created_date", strict)
     lines = sales.select(
         C.customer_key().alias("customer_id"),
         F.when(C.in_month(reg, period), reg).alias("cohort_date"),
-        F.when(F.col("promotion_name") == F.lit(policy.welcome), F.col("order_date")).alias("welcome_date"))
-    per_customer = (lines
-                    .where(F.col("cohort_date").isNotNull() | F.col("welcome_date").isNotNull())
-                    .groupBy("customer_id")
-                    .agg(F.collect_set("cohort_date").alias("cohort_dates"),
-                         F.collect_set("welcome_date").alias("welcome_dates"))
-                    .where(F.size("cohort_dates") > 0))
+        F.when(F.col("promotion_name") == F.lit(policy.welcome), F.col("order_date")).alias("welcome_date"),
+        "order_date")
+    aggs = [F.collect_set("cohort_date").alias("cohort_dates"),
+            F.collect_set("welcome_date").alias("welcome_dates")]
+    if with_activity:
+        aggs += [F.min("cohort_date").alias("first_cohort_date"),
+                 F.max("order_date").alias("last_order_date"),
+                 F.max("welcome_date").alias("last_welcome_date")]
+    else:
+        lines = lines.where(F.col("cohort_date").isNotNull() | F.col("welcome_date").isNotNull())
+    per_customer = lines.groupBy("customer_id").agg(*aggs).where(F.size("cohort_dates") > 0)
     used = (F.col("customer_id").isNotNull()
             & F.coalesce(F.arrays_overlap("cohort_dates", "welcome_dates"), F.lit(False)))
-    return per_customer.select("customer_id", _flag(used).cast("int").alias("used_same_day"))
+    return per_customer.withColumn("used_same_day", _flag(used).cast("int"))
+
+
+def activation_flags(sales: DataFrame, period: Period = CURRENT, policy: VoucherPolicy = POLICY,
+                     strict: bool = False) -> DataFrame:
+    """Per customer registering in the period: 1 if a welcome-voucher line of that
+    customer is dated on any of its in-period registration dates, else 0. The
+    voucher line itself need not carry that registration date."""
+    return activation_state(sales, period, policy, strict).select("customer_id", "used_same_day")
 
 
 def same_day_activation(sales: DataFrame, period: Period = CURRENT, policy: VoucherPolicy = POLICY,

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.config import BASE, CURRENT
-from tillwise.operators import abuse, cohorts, enrich, kpis, marts
-from tillwise.sources.tables import read_sales
+from tillwise.operators import abuse, approx, cohorts, enrich, insights, kpis, marts, members, quality
+from tillwise.sources.tables import read_registry, read_sales, read_table
 
 
 def _sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -169,3 +169,123 @@ def voucher_revenue_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def leakage_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpis.leakage_summary(voucher_abuse(spark, base_dir))
+
+
+# Further analyses.
+
+def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    return read_table(spark, base_dir, name)
+
+
+def segment_transition_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.segment_transition_matrix(_sales(spark, base_dir), BASE, CURRENT)
+
+
+def new_member_first_purchase_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.new_member_first_purchase_lag(_sales(spark, base_dir))
+
+
+def birthday_reactivation_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.birthday_reactivation_list(_sales(spark, base_dir), BASE, CURRENT)
+
+
+def inactive_new_member_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.inactive_new_member_list(_sales(spark, base_dir), CURRENT)
+
+
+def welcome_multiple_use_all_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.welcome_multiple_use_all_time(_sales(spark, base_dir))
+
+
+def welcome_redemption_lag_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    sales = _sales(spark, base_dir)
+    return insights.welcome_redemption_lag_histogram(marts.voucher_transactions(sales),
+                                                     marts.customer_dimension(sales))
+
+
+def top_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.top_customers(_sales(spark, base_dir), 10)
+
+
+def repeat_purchase_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.repeat_purchase_rate(_sales(spark, base_dir))
+
+
+def monthly_kpi_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.monthly_kpi_series(_sales(spark, base_dir))
+
+
+def daily_revenue_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.daily_revenue_trend(_sales(spark, base_dir))
+
+
+def brand_segment_yoy(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.brand_segment_yoy(brand_performance(spark, base_dir), BASE.year, CURRENT.year)
+
+
+def store_revenue_yoy(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.store_revenue_yoy(_sales(spark, base_dir), _table(spark, base_dir, "store_directory"),
+                                      BASE, CURRENT)
+
+
+def category_revenue_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.category_revenue_mix(_sales(spark, base_dir), _table(spark, base_dir, "product_catalog"))
+
+
+def promotion_type_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.promotion_type_mix(_sales(spark, base_dir), _table(spark, base_dir, "promotion_master"))
+
+
+def return_rate_by_brand(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.return_rate_by_brand(_sales(spark, base_dir))
+
+
+# Data quality.
+
+def registration_date_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.registration_date_conflicts(_sales(spark, base_dir))
+
+
+def data_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.data_quality_profile(_sales(spark, base_dir))
+
+
+def exact_duplicate_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.exact_duplicate_lines(_sales(spark, base_dir))
+
+
+def late_line_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.late_line_audit(_sales(spark, base_dir), 3)
+
+
+# Membership registry.
+
+def member_registry_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return members.member_registry_latest(read_registry(spark, base_dir))
+
+
+def member_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
+    return members.member_history_scd2(read_registry(spark, base_dir))
+
+
+def dim_customer_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
+    return members.dim_customer_enriched(customer_dimension(spark, base_dir),
+                                         member_registry_latest(spark, base_dir))
+
+
+def birthday_voucher_policy_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return members.birthday_voucher_policy_check(_sales(spark, base_dir), member_registry_latest(spark, base_dir))
+
+
+# Approximate counts.
+
+def approx_distinct_customers_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_segment(_sales(spark, base_dir))
+
+
+def approx_invoice_value_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_invoice_value_percentiles(_sales(spark, base_dir))
+
+
+def approx_brand_heavy_hitters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_brand_heavy_hitters(_sales(spark, base_dir), 2.0)
