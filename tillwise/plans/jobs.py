@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.config import BASE, CURRENT
 from tillwise.operators import abuse, approx, cohorts, enrich, insights, kpis, marts, members, quality
-from tillwise.sources.tables import read_registry, read_sales, read_table
+from tillwise.plans import merges, refresh
+from tillwise.session import input_scope, subdir
+from tillwise.sources import sinks, validate
+from tillwise.sources.tables import read_registry, read_sales, read_table, table_path
 
 
 def _sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -260,21 +263,37 @@ def late_line_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Membership registry.
 
+def _members_dir(spark: SparkSession, base_dir: str) -> str:
+    return subdir(spark, "members", input_scope(base_dir))
+
+
 def member_registry_latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return members.member_registry_latest(read_registry(spark, base_dir))
+    """Merge the registry export into the stored member versions and return each
+    member's current record."""
+    target = f"{_members_dir(spark, base_dir)}/versions"
+    registry = read_registry(spark, base_dir)
+    merges.merge_member_exports(spark, registry, target)
+    return merges.current_members(spark, target, registry.schema)
 
 
 def member_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
-    return members.member_history_scd2(read_registry(spark, base_dir))
+    """Merge the registry export into the stored history and return it."""
+    root = _members_dir(spark, base_dir)
+    merges.merge_member_history(spark, read_registry(spark, base_dir), f"{root}/versions", f"{root}/history")
+    return merges.read_member_history(spark, f"{root}/history")
+
+
+def _current_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    return members.member_registry_latest(read_registry(spark, base_dir))
 
 
 def dim_customer_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
     return members.dim_customer_enriched(customer_dimension(spark, base_dir),
-                                         member_registry_latest(spark, base_dir))
+                                         _current_members(spark, base_dir))
 
 
 def birthday_voucher_policy_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    return members.birthday_voucher_policy_check(_sales(spark, base_dir), member_registry_latest(spark, base_dir))
+    return members.birthday_voucher_policy_check(_sales(spark, base_dir), _current_members(spark, base_dir))
 
 
 # Approximate counts.
@@ -289,3 +308,28 @@ def approx_invoice_value_percentiles(spark: SparkSession, base_dir: str) -> Data
 
 def approx_brand_heavy_hitters(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.approx_brand_heavy_hitters(_sales(spark, base_dir), 2.0)
+
+
+# Stored outputs and loads.
+
+def mart_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    return refresh.mart_refresh(spark, base_dir, subdir(spark, "stores", input_scope(base_dir), "mart"))
+
+
+def dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    return refresh.dashboard_refresh(spark, base_dir, subdir(spark, "stores", input_scope(base_dir)))
+
+
+def sell_out_load_validate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tag every line's first problem; usable lines go to the clean table and
+    problem lines to quarantine."""
+    root = subdir(spark, "loads", input_scope(base_dir))
+    return validate.load_and_split(spark, table_path(base_dir, "sell_out_lines"),
+                                   f"{root}/clean_lines", f"{root}/quarantine")
+
+
+def lines_partitioned_write(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the lines partitioned by booking month and read the folder back."""
+    target = subdir(spark, "lines_by_month", input_scope(base_dir))
+    sinks.write_lines_by_month(_sales(spark, base_dir), target)
+    return sinks.read_lines_by_month(spark, target)

@@ -70,3 +70,11 @@ def shared_dir(spark: SparkSession) -> str:
 def subdir(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder."""
     return os.path.join(shared_dir(spark), "tillwise", *parts)
+
+
+def input_scope(base_dir: str) -> str:
+    """A short, stable name for an input folder, so that stores built from
+    different inputs never mix."""
+    import hashlib
+
+    return hashlib.sha1(os.path.abspath(base_dir).encode("utf-8")).hexdigest()[:12]
