@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.config import BASE, CURRENT
-from tillwise.operators import abuse, approx, cohorts, enrich, insights, kpis, marts, members, quality
+from tillwise.operators import abuse, approx, cohorts, enrich, insights, kpis, marts, members, models, quality
 from tillwise.plans import merges, refresh
 from tillwise.session import input_scope, subdir
 from tillwise.sources import sinks, validate
@@ -333,3 +333,22 @@ def lines_partitioned_write(spark: SparkSession, base_dir: str) -> DataFrame:
     target = subdir(spark, "lines_by_month", input_scope(base_dir))
     sinks.write_lines_by_month(_sales(spark, base_dir), target)
     return sinks.read_lines_by_month(spark, target)
+
+
+# Learned segments and scores.
+
+def rfm_kmeans_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.rfm_kmeans_segments(_sales(spark, base_dir), CURRENT.year, 4)
+
+
+def churn_propensity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.churn_propensity(_sales(spark, base_dir), BASE, CURRENT)
+
+
+def brand_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.brand_recommendations(_sales(spark, base_dir), 5)
+
+
+def redemption_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.redemption_anomaly_scores(_sales(spark, base_dir), _table(spark, base_dir, "product_catalog"),
+                                            _table(spark, base_dir, "promotion_master"))

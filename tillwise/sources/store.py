@@ -144,7 +144,7 @@ def merge_by_bucket(spark: SparkSession, batch: DataFrame, target: str, key_col:
         stored = spark.read.schema(batch.schema).parquet(target).where(F.col("bucket").isin(touched))
         rows = stored.drop("bucket").unionByName(rows)
     merged = combine(rows).withColumn("bucket", bucket_of(key_col, buckets))
-    merged = merged.checkpoint(eager=True)
+    merged = merged.hint("rebalance", "bucket").checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(target))
 
