@@ -1,9 +1,10 @@
 """Learned segments and scores: RFM clusters, churn propensity, brand
 recommendations and voucher-redemption anomaly scores.
 
-Features are built with grouped aggregates; models are Spark ML estimators, so
-fitting and scoring run on the executors. Only model parameters (k centroids, a
-coefficient vector) ever reach the driver.
+Features are built with grouped aggregates and models are fitted by Spark ML
+estimators or grouped aggregates, so fitting and scoring run on the executors.
+Only model parameters (k centroids, a coefficient vector, k leading brands)
+ever reach the driver.
 """
 
 from __future__ import annotations
@@ -14,12 +15,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.config import BASE, CURRENT, POLICY, Period, VoucherPolicy
 from tillwise.functions import columns as C
+from tillwise.operators.topk import top_k
 
 RFM_FEATURES = ["recency_days", "frequency", "monetary"]
 
@@ -167,41 +168,93 @@ def churn_propensity(sales: DataFrame, base: Period = BASE, current: Period = CU
     return scored.select("customer_number", vector_to_array("probability")[1].alias("churn_score"))
 
 
-def brand_affinity(sales: DataFrame, before: dt.date | None = None) -> DataFrame:
-    """Units bought per (member, brand) from positive lines, optionally before a date."""
+def brand_affinity(sales: DataFrame, before: dt.date | None = None,
+                   since: dt.date | None = None) -> DataFrame:
+    """Positive lines bought per (member, brand), optionally within a date range."""
     rows = sales.where(F.col("customer_number").isNotNull() & F.col("brand").isNotNull()
                        & (F.col("revenue") > 0))
     if before is not None:
         rows = rows.where(F.col("order_date") < F.lit(before))
+    if since is not None:
+        rows = rows.where(F.col("order_date") >= F.lit(since))
     return (rows.groupBy("customer_number", "brand")
-            .agg(F.count(F.lit(1)).cast("float").alias("strength")))
-
-
-def _dense_ids(df: DataFrame, col: str, id_col: str) -> DataFrame:
-    """A dense integer id per distinct value, assigned on the executors."""
-    values = df.select(col).distinct()
-    indexed = values.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1])))
-    return indexed.toDF(f"{col} string, {id_col} int")
-
-
-def brand_recommendations(sales: DataFrame, k: int = 5, before: dt.date | None = None, rank: int = 10,
-                          seed: int = 11) -> DataFrame:
-    """The k brands each member is most likely to buy next, from an implicit-
-    feedback ALS model of member-brand purchase counts. Brands already bought
-    are kept, since repeat purchases are the most likely."""
-    affinity = brand_affinity(sales, before)
-    users = _dense_ids(affinity, "customer_number", "user")
-    items = _dense_ids(affinity, "brand", "item")
-    ratings = affinity.join(users, "customer_number").join(items, "brand")
-    als = ALS(userCol="user", itemCol="item", ratingCol="strength", implicitPrefs=True, rank=rank,
-              maxIter=10, regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop")
-    model = als.fit(ratings)
-    recs = (model.recommendForAllUsers(k)
-            .select("user", F.posexplode("recommendations").alias("pos", "rec"))
-            .select("user", (F.col("pos") + 1).alias("rank"), F.col("rec.item").alias("item"),
-                    F.col("rec.rating").alias("score")))
-    return (recs.join(users, "user").join(items, "item")
-            .select("customer_number", F.col("rank").cast("int").alias("rank"), "brand", "score"))
+            .agg(F.count(F.lit(1)).cast("double").alias("strength")))
+
+
+def _score_brands(affinity: DataFrame, k: int, prior_strength: float) -> DataFrame:
+    """Top-k brands per member by smoothed share: (own lines of the brand + m *
+    global share) / (own lines + m).
+
+    A brand the member never bought scores ``m * share / (n + m)``, which orders
+    unbought brands by global share alone, so only the k globally leading brands
+    can reach a member's top k from outside its history. The candidates are
+    therefore the member's own brands plus those k, attached as a literal
+    array: exact, with no join of members against all brands.
+    """
+    total = affinity.agg(F.sum("strength")).first()[0] or 0.0
+    shares = affinity.groupBy("brand").agg((F.sum("strength") / F.lit(total)).alias("share"))
+    leaders = [(r["brand"], float(r["share"])) for r in
+               shares.orderBy(F.desc("share"), F.asc("brand")).limit(k).collect()]
+    per_member = affinity.groupBy("customer_number").agg(F.sum("strength").alias("lines"))
+    own = (affinity.join(shares, "brand")
+           .select("customer_number", "brand", "strength", "share"))
+    m = F.lit(float(prior_strength))
+    if leaders:
+        leader_array = F.array(*[F.struct(F.lit(b).alias("brand"), F.lit(p).alias("share")) for b, p in leaders])
+        lead = (per_member.select("customer_number", F.explode(leader_array).alias("l"))
+                .select("customer_number", F.col("l.brand").alias("brand"), F.lit(0.0).alias("strength"),
+                        F.col("l.share").alias("share")))
+        own = own.unionByName(lead)
+    cand = (own.groupBy("customer_number", "brand")
+            .agg(F.max("strength").alias("strength"), F.max("share").alias("share"))
+            .join(per_member, "customer_number")
+            .withColumn("score", (F.col("strength") + m * F.col("share")) / (F.col("lines") + m)))
+    ranked = top_k(cand, ["customer_number"], [F.col("score").desc(), F.col("brand").asc()], k)
+    return ranked.select("customer_number", F.col("rank").cast("int").alias("rank"), "brand", "score")
+
+
+def hit_rate(recommendations: DataFrame, bought: DataFrame) -> float:
+    """Share of members (with recommendations and later purchases) for whom at
+    least one recommended brand was bought."""
+    later = bought.select("customer_number", "brand").distinct()
+    users = recommendations.select("customer_number").distinct().join(
+        later.select("customer_number").distinct(), "customer_number")
+    n = users.count()
+    if n == 0:
+        return 0.0
+    hits = recommendations.join(later, ["customer_number", "brand"]).select("customer_number").distinct().count()
+    return hits / n
+
+
+PRIOR_GRID = (1.0, 10.0, 100.0, 1000.0)
+
+
+def fit_prior_strength(sales: DataFrame, cutoff: dt.date, k: int = 5, grid=PRIOR_GRID) -> float:
+    """Pick the prior strength with the best hit rate on the month before
+    ``cutoff``, training on lines before that month."""
+    valid_start = (cutoff - dt.timedelta(days=1)).replace(day=1)
+    train = brand_affinity(sales, before=valid_start).persist()
+    truth = brand_affinity(sales, before=cutoff, since=valid_start)
+    best, best_rate = grid[-1], -1.0
+    for m in grid:
+        rate = hit_rate(_score_brands(train, k, m), truth)
+        if rate > best_rate:
+            best, best_rate = m, rate
+    train.unpersist()
+    return best
+
+
+def brand_recommendations(sales: DataFrame, k: int = 5, before: dt.date | None = None,
+                          prior_strength: float | None = None) -> DataFrame:
+    """The k brands each member is most likely to buy next, scored by the
+    member's own brand shares shrunk toward the brands' overall shares. The
+    shrinkage strength is fitted on the latest month of history unless given.
+    Brands already bought stay candidates, since repeat purchases are likely."""
+    if prior_strength is None:
+        last = before or sales.agg(F.max("order_date")).first()[0]
+        cutoff = (last.replace(day=1) if before is None else before)
+        prior_strength = fit_prior_strength(sales, cutoff, k)
+    return _score_brands(brand_affinity(sales, before=before), k, prior_strength)
 
 
 def redemption_anomaly_scores(sales: DataFrame, products: DataFrame, promotions: DataFrame,
