@@ -71,15 +71,22 @@ def invoice_redemptions(spark: SparkSession, base_dir: str) -> DataFrame:
     return abuse.invoice_redemptions(voucher_transactions(spark, base_dir), CURRENT)
 
 
-def redemption_features(spark: SparkSession, base_dir: str) -> DataFrame:
+def _ledger_and_dimension(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The voucher ledger segmented by the same customer dimension it is audited
+    against, so the per-customer aggregate is planned once and reused."""
     sales = _sales(spark, base_dir)
-    redemptions = abuse.invoice_redemptions(marts.voucher_transactions(sales), CURRENT)
-    return abuse.redemption_features(redemptions, marts.customer_dimension(sales))
+    dim = marts.customer_dimension(sales)
+    return marts.voucher_transactions(sales, registrations=dim), dim
+
+
+def redemption_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    txns, dim = _ledger_and_dimension(spark, base_dir)
+    return abuse.redemption_features(abuse.invoice_redemptions(txns, CURRENT), dim)
 
 
 def voucher_abuse(spark: SparkSession, base_dir: str) -> DataFrame:
-    sales = _sales(spark, base_dir)
-    return abuse.voucher_abuse(marts.voucher_transactions(sales), marts.customer_dimension(sales), CURRENT)
+    txns, dim = _ledger_and_dimension(spark, base_dir)
+    return abuse.voucher_abuse(txns, dim, CURRENT)
 
 
 # Cohorts.
@@ -201,9 +208,8 @@ def welcome_multiple_use_all_time(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def welcome_redemption_lag_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    sales = _sales(spark, base_dir)
-    return insights.welcome_redemption_lag_histogram(marts.voucher_transactions(sales),
-                                                     marts.customer_dimension(sales))
+    txns, dim = _ledger_and_dimension(spark, base_dir)
+    return insights.welcome_redemption_lag_histogram(txns, dim)
 
 
 def top_customers(spark: SparkSession, base_dir: str) -> DataFrame:
