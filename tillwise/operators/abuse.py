@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwise.config import CURRENT, POLICY, Period, VoucherPolicy
 from tillwise.functions import columns as C
+from tillwise.operators.joins import skew_safe_join
 
 REDEMPTION_KEYS = ["order_date", "invoice_number", "customer_id", "promotion_name",
                    "dynamic_customer_type"]
@@ -54,7 +55,7 @@ def redemption_features(redemptions: DataFrame, dim: DataFrame) -> DataFrame:
              .agg(F.countDistinct("invoice_number").alias("usage_count"))
              .withColumnRenamed("customer_id", "usage_customer_id")
              .withColumnRenamed("promotion_name", "usage_promotion_name"))
-    enriched = redemptions.join(lookup, on="customer_id", how="left")
+    enriched = skew_safe_join(redemptions, lookup, "customer_id", "left")
     joined = enriched.join(
         usage,
         enriched["customer_id"].eqNullSafe(usage["usage_customer_id"])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillwise.config import BASE, CURRENT, POLICY, Period, VoucherPolicy
 from tillwise.functions import columns as C
 from tillwise.operators import enrich
+from tillwise.operators.joins import skew_safe_join
 
 REPEAT_BIRTHDAY = "Repeat Birthday Users"
 FIRST_TIME_BIRTHDAY = "First-time Birthday Users"
@@ -104,7 +105,7 @@ def birthday_user_value(txns: DataFrame, base_year: int = BASE.year,
     lines = txns.where((F.col("promotion_name") == F.lit(policy.birthday))
                        & C.in_year("order_date", current_year)
                        & (F.col("revenue") > 0))
-    return (lines.join(groups, on="customer_id", how="inner")
+    return (skew_safe_join(lines, groups, "customer_id", "inner")
             .groupBy("birthday_user_group")
             .agg(F.countDistinct("customer_id").alias("customers"),
                  F.sum("revenue").alias("revenue"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwise.config import GUEST_PREFIX, POLICY, VoucherPolicy
 from tillwise.functions import columns as C
+from tillwise.operators.joins import skew_safe_join
 
 
 def resolve_customers(sales: DataFrame, guest_prefix: str = GUEST_PREFIX) -> DataFrame:
@@ -55,10 +56,11 @@ def attach_customer_registration(lines: DataFrame, registrations: DataFrame) ->
     """Left-join each line (with ``customer_id``) to its customer's earliest date.
 
     Plain equality: a NULL key never matches. The registration side has one row
-    per key; adaptive execution picks broadcast when it is small and splits a
-    skewed key's partitions of the line side otherwise.
+    per key; lines of a key holding a large share of all lines (a shared house
+    card) are joined against a broadcast of that key's row instead of being
+    shuffled into one task.
     """
-    return lines.join(registrations, on="customer_id", how="left")
+    return skew_safe_join(lines, registrations, "customer_id", "left")
 
 
 def segment_by_dimension(sales: DataFrame, guest_prefix: str = GUEST_PREFIX) -> DataFrame:

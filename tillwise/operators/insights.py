@@ -15,6 +15,7 @@ from tillwise.config import BASE, CURRENT, POLICY, Period, VoucherPolicy
 from tillwise.functions import columns as C
 from tillwise.operators import cohorts, enrich, marts
 from tillwise.operators.topk import top_k
+from tillwise.operators.joins import skew_safe_join
 
 MONEY = "decimal(28,2)"
 
@@ -115,7 +116,7 @@ def welcome_redemption_lag_histogram(txns: DataFrame, dim: DataFrame,
     registration and use; negative days are kept."""
     lookup = dim.where(F.col("registration_date").isNotNull()).select("customer_id", "registration_date")
     rows = (txns.where((F.col("promotion_name") == F.lit(policy.welcome)) & (F.col("revenue") > 0))
-            .join(lookup, on="customer_id", how="inner")
+            .transform(lambda df: skew_safe_join(df, lookup, "customer_id", "inner"))
             .withColumn("days", F.datediff("order_date", "registration_date")))
     return (rows.groupBy("days")
             .agg(F.countDistinct("customer_id", "invoice_number").alias("invoices"),

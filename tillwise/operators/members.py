@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwise.config import POLICY, VoucherPolicy
 from tillwise.functions import columns as C
+from tillwise.operators.joins import skew_safe_join
 
 ATTRIBUTES = ["created_date", "birth_month", "home_store", "status"]
 MONEY = "decimal(28,2)"
@@ -86,7 +87,7 @@ def birthday_voucher_policy_check(sales: DataFrame, latest: DataFrame,
     members = latest.select(F.col("member_number").alias("customer_number"), "birth_month",
                             F.lit(True).alias("registered"))
     rows = (invoices.withColumn("use_year", F.year("order_date"))
-            .join(members, on="customer_number", how="left")
+            .transform(lambda df: skew_safe_join(df, members, "customer_number", "left"))
             .join(yearly, on=["customer_number", "use_year"], how="left"))
     reason = (F.when(F.col("customer_number").isNull(), F.lit("Guest"))
               .when(F.col("registered").isNull(), F.lit("Not registered"))

@@ -64,7 +64,12 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = tempfile.mkdtemp(prefix="tillwise-")
         spark.sparkContext.setCheckpointDir(path)
-        spark.conf.set(CHECKPOINT_CONF, path)
+        try:
+            spark.conf.set(CHECKPOINT_CONF, path)
+        except Exception:
+            # Some sessions refuse runtime changes of core settings; the
+            # context's checkpoint folder set above is then the one read back.
+            pass
     return path.rstrip("/")
 
 
