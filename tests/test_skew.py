@@ -1,5 +1,5 @@
-"""A key holding a large share of the lines (the shared house card) is joined
-through a broadcast of its own lookup row, not shuffled into one task."""
+"""A key holding a large share of the lines (the shared house card) is salted
+over many join tasks, not shuffled into one, and the lines are scanned once."""
 
 from __future__ import annotations
 
@@ -21,13 +21,22 @@ def test_house_card_is_found_hot(spark, sf001):
     assert top["customer_id"] in joins.hot_keys(lines, "customer_id")
 
 
-def test_hot_keys_take_the_broadcast_path(spark, sf001):
+def test_hot_keys_are_spread_over_tasks(spark, sf001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        text = _plan(marts.segmented_lines(read_sales(spark, sf001)))
-        assert "SortMergeJoin" in text and "BroadcastHashJoin" in text and "Union" in text
+        sales = read_sales(spark, sf001)
+        lines = marts.segmented_lines(sales)
+        text = _plan(lines)
+        assert "SortMergeJoin" in text and "Union" not in text
+        assert text.count("FileScan parquet") == 2
+        hot = joins.hot_keys(enrich.resolve_customers(sales), "customer_id")[0]
+        tasks = (lines.where(F.col("customer_id") == hot)
+                 .select(F.spark_partition_id().alias("task")).distinct().count())
+        assert tasks > 1
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
 def test_routing_does_not_change_results(spark):
@@ -40,6 +49,8 @@ def test_routing_does_not_change_results(spark):
     regs = enrich.earliest_registration(sales_frame(spark, rows))
     assert joins.hot_keys(lines, "customer_id") == ["HOUSE"]
     for how in ("left", "inner"):
-        a = sorted(map(tuple, joins.skew_safe_join(lines, regs, "customer_id", how).collect()), key=repr)
+        joined = joins.skew_safe_join(lines, regs, "customer_id", how)
+        assert joined.columns == lines.join(regs, "customer_id", how).columns
+        a = sorted(map(tuple, joined.collect()), key=repr)
         b = sorted(map(tuple, lines.join(regs, "customer_id", how).collect()), key=repr)
         assert a == b

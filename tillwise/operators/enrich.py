@@ -57,8 +57,7 @@ def attach_customer_registration(lines: DataFrame, registrations: DataFrame) ->
 
     Plain equality: a NULL key never matches. The registration side has one row
     per key; lines of a key holding a large share of all lines (a shared house
-    card) are joined against a broadcast of that key's row instead of being
-    shuffled into one task.
+    card) are salted over many tasks instead of being shuffled into one.
     """
     return skew_safe_join(lines, registrations, "customer_id", "left")
 

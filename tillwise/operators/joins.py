@@ -3,23 +3,37 @@
 A shared house card can carry a third of all sales lines. In a shuffled join
 every line of that key lands in one task, and adaptive skew splitting does not
 apply when the lookup side is an aggregate computed right after its shuffle.
-``skew_safe_join`` therefore finds the hot keys from a small sample, joins
-their lines against a broadcast of just those lookup rows, and joins all other
-lines with an ordinary shuffled join. Only keys holding at least
-``hot_share`` of the sampled rows count as hot, so there are at most
-``1 / hot_share`` of them: the broadcast side has a size bound by
-construction. The routing never changes the result, only where rows are
-processed.
+``skew_safe_join`` therefore finds the hot keys from a small sample and salts
+the join: each line of a hot key gets a salt from a hash of its invoice
+number (a column every caller reads anyway, so column pruning still reaches
+the scan, and a deterministic one, so a recomputed task salts alike),
+the lookup row of a hot key is repeated once per salt, and one shuffled join
+on (key, salt) spreads the hot key over as many tasks as there are salts. The
+lines are scanned once and every other key keeps salt 0. Only keys holding at
+least ``hot_share`` of the sampled rows count as hot, so there are at most
+``1 / hot_share`` of them and the lookup side grows by at most that many rows
+times the salt count. The salting never changes the result, only where rows
+are processed, so the hot keys found for a plan are remembered for the session
+(a bounded table keyed by the plan's semantic hash): reruns of the same job
+skip the sample, and a list gone stale only moves rows between tasks.
 """
 
 from __future__ import annotations
 
+from collections import OrderedDict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_SHARE = 0.01
 SAMPLE_ROWS = 200_000
 SAMPLE_SEED = 17
+REMEMBERED_PLANS = 256
+MAX_SALTS = 512
+SALT = "_salt"
+SALT_BY = ("invoice_number",)
+
+_remembered: OrderedDict = OrderedDict()
 
 
 def hot_keys(df: DataFrame, key: str, hot_share: float = HOT_SHARE, sample_rows: int = SAMPLE_ROWS) -> list:
@@ -28,6 +42,18 @@ def hot_keys(df: DataFrame, key: str, hot_share: float = HOT_SHARE, sample_rows:
     The sample fraction is chosen from the input size estimate so that about
     ``sample_rows`` rows are drawn; at most ``1 / hot_share`` keys are returned.
     """
+    memo = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), key, hot_share, sample_rows)
+    if memo in _remembered:
+        _remembered.move_to_end(memo)
+        return list(_remembered[memo])
+    found = _sample_hot_keys(df, key, hot_share, sample_rows)
+    _remembered[memo] = tuple(found)
+    if len(_remembered) > REMEMBERED_PLANS:
+        _remembered.popitem(last=False)
+    return found
+
+
+def _sample_hot_keys(df: DataFrame, key: str, hot_share: float, sample_rows: int) -> list:
     est = df.select(key).sample(False, _fraction(df, sample_rows), SAMPLE_SEED)
     counts = est.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n")).first()[0] or 0
@@ -55,19 +81,33 @@ def _fraction(df: DataFrame, sample_rows: int) -> float:
     return min(1.0, sample_rows / estimated_rows)
 
 
+def salt_count(spark) -> int:
+    """Salts per hot key: one per shuffle partition, at most ``MAX_SALTS``."""
+    return max(1, min(MAX_SALTS, int(spark.conf.get("spark.sql.shuffle.partitions", "200"))))
+
+
 def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
-                   hot: list | None = None) -> DataFrame:
+                   hot: list | None = None, salts: int | None = None,
+                   salt_by: tuple = SALT_BY) -> DataFrame:
     """``left.join(right, key, how)`` for ``how`` in left or inner, with the
-    right side holding one row per key, routing hot keys of ``left`` through a
-    broadcast join."""
+    right side holding one row per key, spreading hot keys of ``left`` over
+    ``salts`` tasks by a hash of the ``salt_by`` columns (all plain columns of
+    ``left`` when it lacks them)."""
     if how not in ("left", "inner"):
         raise ValueError("skew_safe_join supports left and inner joins")
     if hot is None:
         hot = hot_keys(left, key)
     if not hot:
         return left.join(right, on=key, how=how)
+    n = salts or salt_count(left.sparkSession)
     is_hot = F.col(key).isin(hot)
-    hot_right = right.where(is_hot)
-    cold = left.where(F.col(key).isNull() | ~is_hot).join(right.where(~is_hot), on=key, how=how)
-    warm = left.where(is_hot).join(F.broadcast(hot_right), on=key, how=how)
-    return cold.unionByName(warm)
+    if all(c in left.columns for c in salt_by):
+        spread = [F.col(c) for c in salt_by]
+    else:
+        spread = [F.col(f.name) for f in left.schema.fields
+                  if f.dataType.typeName() not in ("map", "array", "struct")]
+    salted_left = left.withColumn(
+        SALT, F.when(is_hot, F.pmod(F.xxhash64(*spread), F.lit(n))).otherwise(F.lit(0)).cast("int"))
+    salted_right = right.withColumn(
+        SALT, F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))))
+    return salted_left.join(salted_right, on=[key, SALT], how=how).drop(SALT)
