@@ -257,3 +257,40 @@ def return_rate_by_brand(sales: DataFrame) -> DataFrame:
                 F.sum(F.when(r > 0, r)).cast(MONEY).alias("gross_revenue"),
                 (-F.sum(F.when(r < 0, r))).cast(MONEY).alias("returned_revenue")))
     return out.withColumn("return_pct", C.safe_ratio(F.col("returned_revenue"), F.col("gross_revenue"), 100.0))
+
+
+def voucher_discount_check(sales: DataFrame, products: DataFrame, promotions: DataFrame,
+                           policy: VoucherPolicy = POLICY) -> DataFrame:
+    """Effective against nominal discount of each membership voucher per booking
+    month.
+
+    Over positive voucher lines (revenue and quantity above 0), the effective
+    discount is ``100 * (1 - revenue / list value)`` where the list value is
+    units times the catalog list price; lines whose product is not in the
+    catalog count as ``unpriced_lines`` and stay out of the ratio. Lines are
+    summed per (month, voucher, product) before the catalog lookup, so a
+    product holding many lines reaches the join as one row per group.
+    """
+    per_sku = (sales.where(F.col("promotion_name").isin(*policy.names)
+                           & (F.col("revenue") > 0) & (F.col("quantity") > 0))
+               .groupBy("year", "month", "promotion_name", "sku")
+               .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
+                    F.sum("revenue").alias("revenue")))
+    prices = products.select(F.col("sku").alias("p_sku"), "list_price")
+    priced = F.col("list_price").isNotNull()
+    per_voucher = (per_sku.join(prices, per_sku["sku"] == prices["p_sku"], "left")
+                   .groupBy("year", "month", "promotion_name")
+                   .agg(F.sum("lines").cast("long").alias("lines"),
+                        F.coalesce(F.sum(F.when(~priced, F.col("lines"))), F.lit(0)).cast("long")
+                        .alias("unpriced_lines"),
+                        F.sum(F.when(priced, F.col("units"))).cast("long").alias("priced_units"),
+                        F.sum(F.when(priced, F.col("revenue"))).cast(MONEY).alias("priced_revenue"),
+                        F.sum(F.col("units") * F.col("list_price")).cast(MONEY).alias("list_value")))
+    nominal = promotions.select(F.col("promotion_name").alias("m_name"),
+                                F.col("discount_pct").alias("nominal_discount_pct"))
+    effective = F.lit(100.0) - C.safe_ratio(F.col("priced_revenue"), F.col("list_value"), 100.0)
+    return (per_voucher.join(nominal, per_voucher["promotion_name"] == nominal["m_name"], "left")
+            .select("year", "month", "promotion_name", "lines", "unpriced_lines", "priced_units",
+                    "priced_revenue", "list_value", effective.alias("effective_discount_pct"),
+                    "nominal_discount_pct",
+                    (effective - F.col("nominal_discount_pct")).alias("discount_gap_pct")))

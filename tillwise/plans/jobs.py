@@ -358,3 +358,8 @@ def brand_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
 def redemption_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.redemption_anomaly_scores(_sales(spark, base_dir), _table(spark, base_dir, "product_catalog"),
                                             _table(spark, base_dir, "promotion_master"))
+
+
+def voucher_discount_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.voucher_discount_check(_sales(spark, base_dir), _table(spark, base_dir, "product_catalog"),
+                                           _table(spark, base_dir, "promotion_master"))
