@@ -41,3 +41,19 @@ def test_scans_are_pruned(spark, sf001):
 def test_top_k_is_limited_before_the_shuffle(spark, sf001):
     text = plan(jobs.top_customers(spark, sf001))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_discount_check_sums_before_the_catalog_lookup(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(jobs.voucher_discount_check(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    below_lookup = text[text.index("SortMergeJoin [sku"):]
+    first_agg = below_lookup[below_lookup.index("HashAggregate(keys=["):].split("]", 1)[0]
+    assert "sku" in first_agg
+    assert "FileScan parquet [year" in below_lookup and "quantity" in below_lookup
+    scan = below_lookup[below_lookup.index("FileScan parquet [year"):].split("\n", 1)[0]
+    assert "loaded_at" not in scan and "created_date" not in scan
+    pushed = scan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
+    assert "promotion_name" in pushed and "revenue" in pushed
