@@ -54,3 +54,23 @@ def test_routing_does_not_change_results(spark):
         a = sorted(map(tuple, joined.collect()), key=repr)
         b = sorted(map(tuple, lines.join(regs, "customer_id", how).collect()), key=repr)
         assert a == b
+
+
+def test_hot_lines_without_invoice_number_still_spread(spark):
+    # Made-up lines: a member whose lines all lack an invoice number, numbered 1..400.
+    rows = ([dict(order_date="2023-12-02", customer_number="HOUSE", created_date="01/01/2020",
+                  revenue=1, line_no=i) for i in range(1, 401)]
+            + [dict(invoice_number=f"G{i}", order_date="2023-12-03", revenue=2) for i in range(20)])
+    lines = enrich.resolve_customers(sales_frame(spark, rows))
+    regs = enrich.earliest_registration(sales_frame(spark, rows))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        joined = joins.skew_safe_join(lines, regs, "customer_id", "left", hot=["HOUSE"], salts=8)
+        tasks = (joined.where(F.col("customer_id") == "HOUSE")
+                 .select(F.spark_partition_id().alias("task")).distinct().count())
+        assert tasks > 1
+        assert joined.where(F.col("registration_date").isNotNull()).count() == 400
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")

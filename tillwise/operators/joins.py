@@ -5,8 +5,9 @@ every line of that key lands in one task, and adaptive skew splitting does not
 apply when the lookup side is an aggregate computed right after its shuffle.
 ``skew_safe_join`` therefore finds the hot keys from a small sample and salts
 the join: each line of a hot key gets a salt from a hash of its invoice
-number (a column every caller reads anyway, so column pruning still reaches
-the scan, and a deterministic one, so a recomputed task salts alike),
+number and line number (narrow columns, so column pruning still reaches the
+scan; the line number is never NULL, so lines without an invoice number still
+spread; and the hash is deterministic, so a recomputed task salts alike),
 the lookup row of a hot key is repeated once per salt, and one shuffled join
 on (key, salt) spreads the hot key over as many tasks as there are salts. The
 lines are scanned once and every other key keeps salt 0. Only keys holding at
@@ -31,7 +32,7 @@ SAMPLE_SEED = 17
 REMEMBERED_PLANS = 256
 MAX_SALTS = 512
 SALT = "_salt"
-SALT_BY = ("invoice_number",)
+SALT_BY = ("invoice_number", "line_no")
 
 _remembered: OrderedDict = OrderedDict()
 
@@ -91,8 +92,8 @@ def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "left
                    salt_by: tuple = SALT_BY) -> DataFrame:
     """``left.join(right, key, how)`` for ``how`` in left or inner, with the
     right side holding one row per key, spreading hot keys of ``left`` over
-    ``salts`` tasks by a hash of the ``salt_by`` columns (all plain columns of
-    ``left`` when it lacks them)."""
+    ``salts`` tasks by a hash of those ``salt_by`` columns that ``left`` has
+    (all its plain columns when it has none of them)."""
     if how not in ("left", "inner"):
         raise ValueError("skew_safe_join supports left and inner joins")
     if hot is None:
@@ -101,11 +102,8 @@ def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "left
         return left.join(right, on=key, how=how)
     n = salts or salt_count(left.sparkSession)
     is_hot = F.col(key).isin(hot)
-    if all(c in left.columns for c in salt_by):
-        spread = [F.col(c) for c in salt_by]
-    else:
-        spread = [F.col(f.name) for f in left.schema.fields
-                  if f.dataType.typeName() not in ("map", "array", "struct")]
+    spread = [F.col(c) for c in salt_by if c in left.columns] or [
+        F.col(f.name) for f in left.schema.fields if f.dataType.typeName() not in ("map", "array", "struct")]
     salted_left = left.withColumn(
         SALT, F.when(is_hot, F.pmod(F.xxhash64(*spread), F.lit(n))).otherwise(F.lit(0)).cast("int"))
     salted_right = right.withColumn(
