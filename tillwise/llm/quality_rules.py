@@ -70,10 +70,12 @@ def statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     repeated = F.filter("windows", lambda x, i: same(x, F.get("windows", i - 1)) | same(x, F.get("windows", i + 1)))
     place = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bits")) - 1
     covered = F.flatten(F.transform(repeated, lambda x: F.sequence(x.bitwiseAND(place), x.bitwiseAND(place) + 2)))
-    return counted.select(
+    # As a generated row: a filter on a statistic then waits for it, where Spark would
+    # otherwise move the filter down and compute the statistic again inside it.
+    return counted.select(F.inline(F.array(F.struct(
         "row", "n_words", "word_chars", "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.size(F.array_distinct(covered)).cast("long").alias("n_repeat_words"), "n_distinct_words", "n_capitals")
+        F.size(F.array_distinct(covered)).cast("long").alias("n_repeat_words"), "n_distinct_words", "n_capitals"))))
 
 
 def base_failed() -> Column:

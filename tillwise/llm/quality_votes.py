@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillwise.llm.text import RUN_BYTES, keyed_text, slices, word_runs
+from tillwise.llm.text import RUN_BYTES, batch_of, keyed_text, slices, word_runs
 
 HASHED_BITS = 12
 TERMS = (1 << HASHED_BITS) + 2
@@ -68,8 +68,43 @@ def fit(counts: np.ndarray, labels: np.ndarray, rank: int = 64, neighbours: int
     """Voters from the term counts and labels (0 or 1) of sampled texts."""
     weights = (1 / (counts.std(axis=0) + 0.05)).astype(np.float32)
     weighted = counts * weights
-    values, vectors = np.linalg.eigh(weighted.T @ weighted)
-    axes = np.ascontiguousarray(vectors[:, ::-1][:, :rank], dtype=np.float32)
+    values, vectors = np.linalg.eigh(weighted @ weighted.T)
+    keep = np.argsort(-values)[:min(rank, np.count_nonzero(values > 1e-3 * max(values.max(), 1)))]
+    axes = np.ascontiguousarray(weighted.T @ (vectors[:, keep] / np.sqrt(values[keep])), dtype=np.float32)
     voters = Voters(weights, axes, np.empty(0), labels.astype(np.float32), min(neighbours, len(labels)))
     voters.vectors = voters.project(counts)
     return voters
+
+
+def learn_voters(sample: DataFrame, rank: int = 64, neighbours: int = 15) -> Voters | None:
+    """Voters from (text, label) rows, whose number the caller bounds; None without rows.
+
+    The terms are counted in tasks; about 16 kB for each row reach the driver.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("counts", pa.binary()), ("label", pa.int64())])
+        for batch in slices(batches):
+            yield batch_of([(term_counts(text.as_py()).tobytes(), label) for text, label in zip(
+                batch.column("text"), batch.column("label").to_pylist())], schema)
+
+    # In a fixed order, so that a repeated run gives the same voters.
+    rows = sorted(map(tuple, sample.select("text", "label").mapInArrow(run, "counts binary, label long").collect()))
+    if not rows:
+        return None
+    return fit(np.stack([np.frombuffer(c, dtype=np.float32) for c, _ in rows]), np.array([y for _, y in rows]), rank, neighbours)
+
+
+def quality(docs: DataFrame, voters: Voters | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, score) of every row, 0 to 1, higher for better texts.
+
+    A null text counts as empty; empty texts are compared like others. Repeated rows
+    and null ids stay. Without voters all scores are 0.5.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            for at in range(0, batch.num_rows, BLOCK):
+                block = batch.slice(at, BLOCK)
+                scores = voters.votes(np.stack([term_counts(t.as_py()) for t in block.column("text")])) if voters else np.full(block.num_rows, 0.5)
+                yield pa.record_batch([block.column("doc_id"), pa.array(scores, pa.float64())], schema=SCORES)
+
+    return keyed_text(docs, id_col, text_col).mapInArrow(run, "doc_id long, score double")

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from tillwise.llm.text import keyed_text, slices
 from tillwise.llm.tokens import encoder
 
-HEAD = struct.Struct("<QI")
-KEY = struct.Struct("<Bq")
+HEAD, HEAD_BYTES = "<QI", 12
+KEY, KEY_BYTES = "<Bq", 9
 WIDE, NO_ID = 1, 2
 INDEX = "shard long, file string, record long, doc_id long, offset long, bytes long, n_tokens long"
 READ = "shard long, record long, doc_id long, start long, ids binary"
@@ -45,12 +45,12 @@ def frame(payload: bytes) -> bytes:
 
 def next_payload(stream) -> bytes | None:
     """The next record's payload, checked; None at the end of the file."""
-    head = stream.read(HEAD.size)
+    head = stream.read(HEAD_BYTES)
     if not head:
         return None
-    if len(head) < HEAD.size or masked(head[:8]) != HEAD.unpack(head)[1]:
+    if len(head) < HEAD_BYTES or masked(head[:8]) != struct.unpack(HEAD, head)[1]:
         raise ValueError("damaged record length")
-    payload = stream.read(HEAD.unpack(head)[0])
+    payload = stream.read(struct.unpack(HEAD, head)[0])
     if masked(payload).to_bytes(4, "little") != stream.read(4):
         raise ValueError("damaged record")
     return payload
@@ -78,7 +78,7 @@ def write_records(docs: DataFrame, path: str, vocabulary: str, end_id: int,
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 ids = np.frombuffer(encode(text) + end, dtype="<u4")
                 wide = WIDE if ids.max() > 0xFFFF else 0
-                key = KEY.pack(wide | (NO_ID if doc_id is None else 0), doc_id or 0)
+                key = struct.pack(KEY, wide | (NO_ID if doc_id is None else 0), doc_id or 0)
                 framed = frame(key + ids.astype("<u4" if wide else "<u2").tobytes())
                 if out is None:
                     store.create_dir(folder, recursive=True)
@@ -108,8 +108,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                 with store.open_input_stream(f"{folder}/{name}", buffer_size=1 << 20) as stream:
                     record = start = 0
                     while (payload := next_payload(stream)) is not None:
-                        flags, doc_id = KEY.unpack_from(payload)
-                        ids = np.frombuffer(payload, "<u4" if flags & WIDE else "<u2", offset=KEY.size).astype("<u4")
+                        flags, doc_id = struct.unpack_from(KEY, payload)
+                        ids = np.frombuffer(payload, "<u4" if flags & WIDE else "<u2", offset=KEY_BYTES).astype("<u4")
                         rows.append((shard, record, None if flags & NO_ID else doc_id, start, ids.tobytes()))
                         record, start, held = record + 1, start + len(ids), held + ids.nbytes
                         if held > 8 << 20:

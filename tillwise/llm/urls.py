@@ -3,8 +3,8 @@
 The models are counts of three-character strings over a small alphabet, one for
 accepted and one for rejected URLs. Contexts of two, one and no characters are
 interpolated by how often each was seen. All strings that the alphabet allows
-(40 cubed) get a log-likelihood difference, so the table that is broadcast has the
-same size whatever the input. A URL's score is its mean difference a character.
+(40 cubed) get a log-likelihood difference, so the table of them has the same size
+whatever the input. A URL's score is its mean difference a character.
 """
 
 from __future__ import annotations
@@ -52,25 +52,31 @@ def by_rules(host: Column, path: Column, rules: list[UrlRule]) -> Column:
     return chosen
 
 
-def triples(url: Column) -> Column:
-    """All three-character strings of a URL between its start and end marks."""
+def letters(url: Column) -> Column:
+    """Characters of a URL between its start and end marks; digits and rare ones are merged."""
     plain = F.translate(F.lower(F.coalesce(url.cast("string"), F.lit(""))), "123456789", "000000000")
-    marked = F.concat(F.lit("^^"), F.regexp_replace(plain, r"[^a-z0./\-_?=&:#%]", "~"), F.lit("$"))
-    return F.transform(F.sequence(F.lit(1), F.char_length(marked) - 2), lambda i: F.substring(marked, i, F.lit(3)))
+    return F.split(F.concat(F.lit("^^"), F.regexp_replace(plain, r"[^a-z0./\-_?=&:#%]", "~"), F.lit("$")), "")
 
 
-def train(urls: DataFrame, url_col: str = "url", allow_col: str = "allow", weight: float = 2.0) -> DataFrame:
-    """Log-likelihood difference (``triple``, ``ratio``) for every possible triple.
+def triples(chars: Column) -> Column:
+    """All three-character strings, from a column of ``letters``."""
+    return F.transform(F.sequence(F.lit(0), F.size(chars) - 3),
+                       lambda i: F.concat(F.get(chars, i), F.get(chars, i + 1), F.get(chars, i + 2)))
+
+
+def train(urls: DataFrame, url_col: str = "url", allow_col: str = "allow", weight: float = 2.0) -> list[float]:
+    """Log-likelihood difference of every possible triple, in the order of the alphabet.
 
     ``weight`` says how many sightings of a context outweigh the next shorter one.
     Rows without a label are ignored; without labelled rows all ratios are zero.
     """
     labelled = urls.where(col(allow_col).isNotNull())
-    counts = labelled.select(col(allow_col).alias("allow"), F.explode(triples(col(url_col))).alias("triple")).groupBy(
+    split = labelled.select(col(allow_col).alias("allow"), letters(col(url_col)).alias("chars"))
+    counts = split.select("allow", F.explode(triples(F.col("chars"))).alias("triple")).groupBy(
         "triple").agg(F.count_if("allow").alias("allowed"), F.count_if(~F.col("allow")).alias("blocked"))
-    letters, size = F.lit(ALPHABET), len(ALPHABET)
-    places = [F.substring(letters, (F.floor(F.col("id") / size ** k) % size + 1).cast("int"), F.lit(1)) for k in (2, 1, 0)]
-    table = urls.sparkSession.range(size ** 3).select(*(p.alias(x) for p, x in zip(places, "abc"))).withColumn(
+    size = len(ALPHABET)
+    places = [F.substring(F.lit(ALPHABET), (F.floor(F.col("id") / size ** k) % size + 1).cast("int"), F.lit(1)) for k in (2, 1, 0)]
+    table = urls.sparkSession.range(size ** 3).select("id", *(p.alias(x) for p, x in zip(places, "abc"))).withColumn(
         "triple", F.concat("a", "b", "c")).join(counts, "triple", "left")
 
     def likelihood(seen: str) -> Column:
@@ -79,22 +85,25 @@ def train(urls: DataFrame, url_col: str = "url", allow_col: str = "allow", weigh
         shorter = (total("b", "c") + weight / size) / (total("b") + weight)
         return (n + weight * shorter) / (total("a", "b") + weight)
 
-    return table.select("triple", (F.log(likelihood("allowed")) - F.log(likelihood("blocked"))).alias("ratio"))
+    ratios = table.select("id", (F.log(likelihood("allowed")) - F.log(likelihood("blocked"))).alias("ratio"))
+    return [r["ratio"] for r in ratios.orderBy("id").collect()]
 
 
-def score(urls: DataFrame, model: DataFrame, url_col: str = "url", skip: Column | None = None) -> DataFrame:
+def score(urls: DataFrame, model: list[float], url_col: str = "url") -> DataFrame:
     """Each input row as a struct ``row`` with its mean ratio a character, ``score``.
 
-    Rows where ``skip`` holds are not scored and get null. A null URL is scored as
-    an empty one. Repeated rows stay apart.
+    A null URL is scored as an empty one; repeated rows stay apart. The model is part
+    of the expression, so no row leaves its task.
     """
-    wanted = triples(col(url_col)) if skip is None else F.when(~skip, triples(col(url_col)))
-    parts = urls.select(whole_row(urls), F.monotonically_increasing_id().alias("n"), F.explode_outer(wanted).alias("triple"))
-    return parts.join(F.broadcast(model), "triple", "left").groupBy("n").agg(
-        F.first("row").alias("row"), F.avg("ratio").alias("score")).select("row", "score")
+    ratios = F.split(F.lit(",".join(f"{r:.4f}" for r in model)), ",").cast("array<float>")
+    coded = urls.select(whole_row(urls), F.transform(letters(col(url_col)), lambda c: F.instr(F.lit(ALPHABET), c) - 1).alias("codes"))
+    size, codes = len(ALPHABET), F.col("codes")
+    at = lambda i: (F.get(codes, i) * size + F.get(codes, i + 1)) * size + F.get(codes, i + 2)
+    total = F.aggregate(F.sequence(F.lit(0), F.size(codes) - 3), F.lit(0.0), lambda sum_, i: sum_ + F.get(ratios, at(i)))
+    return coded.select("row", (total / (F.size(codes) - 2)).alias("score"))
 
 
 def calibrate(scored: DataFrame, allow_col: str = "allow", wrongly_blocked: float = 0.05) -> float:
     """The score below which only a small share of accepted URLs lies; 0 without any."""
-    found = scored.where(f"row.`{allow_col}`").agg(F.percentile_approx("score", wrongly_blocked, 1000)).first()[0]
+    found = scored.where(F.col("row").getField(allow_col)).agg(F.percentile_approx("score", wrongly_blocked, 1000)).first()[0]
     return 0.0 if found is None else found
