@@ -60,7 +60,7 @@ class Voters:
         """Share of label 1 among the nearest, weighted by similarity."""
         near = self.project(counts) @ self.vectors.T
         best = np.argpartition(-near, self.neighbours - 1, axis=1)[:, :self.neighbours]
-        weight = np.maximum(np.take_along_axis(near, best, axis=1), 1e-6) ** 8
+        weight = np.maximum(np.take_along_axis(near, best, axis=1), 0.01).astype(np.float64) ** 8
         return (weight * self.labels[best]).sum(axis=1) / weight.sum(axis=1)
 
 

@@ -103,7 +103,13 @@ def score(urls: DataFrame, model: list[float], url_col: str = "url") -> DataFram
     return coded.select("row", (total / (F.size(codes) - 2)).alias("score"))
 
 
-def calibrate(scored: DataFrame, allow_col: str = "allow", wrongly_blocked: float = 0.05) -> float:
-    """The score below which only a small share of accepted URLs lies; 0 without any."""
-    found = scored.where(F.col("row").getField(allow_col)).agg(F.percentile_approx("score", wrongly_blocked, 1000)).first()[0]
-    return 0.0 if found is None else found
+def calibrate(scored: DataFrame, allow_col: str = "allow", wrong: float = 0.05) -> float:
+    """A limit between the scores of accepted and of rejected URLs; 0 if there are none of either.
+
+    It lies halfway between the scores that a share ``wrong`` of the accepted ones stays
+    below and of the rejected ones gets above.
+    """
+    allow = F.col("row").getField(allow_col)
+    good, bad = scored.agg(F.percentile_approx(F.when(allow, F.col("score")), wrong, 1000),
+                           F.percentile_approx(F.when(~allow, F.col("score")), 1 - wrong, 1000)).first()
+    return 0.0 if good is None or bad is None else (good + bad) / 2
