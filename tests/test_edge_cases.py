@@ -101,3 +101,21 @@ def test_waterfall_closes_on_real_tables(spark, sf001):
     w = kpis.revenue_waterfall(cohorts.customer_revenue_pairs(read_sales(spark, sf001))).first()
     assert (w["base_revenue"] - w["revenue_loss"] + w["revenue_gain_from_new_members"]
             + w["revenue_variance_retained_members"] + w["residual"]) == w["current_revenue"]
+
+
+def test_reports_on_an_empty_table(spark):
+    from tillwise.operators import models, quality
+
+    none = sales_frame(spark, [dict(order_date="2023-12-01")]).where("false")
+    assert quality.data_quality_profile(none).where("rows = 0").count() == len(none.columns)
+    assert models.brand_recommendations(none).count() == 0
+
+
+def test_local_storage_is_refused_on_a_cluster():
+    from types import SimpleNamespace
+
+    from tillwise.session import shared_dir
+
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError):
+        shared_dir(SimpleNamespace(conf={}, sparkContext=context))

@@ -16,6 +16,7 @@ from decimal import Decimal
 import pytest
 
 from tests.sales_rows import B, S, W, sales_frame
+from tillwise.config import BASE, CURRENT
 from tillwise.operators import abuse, cohorts, kpis, marts
 
 GOLDEN = [
@@ -138,6 +139,42 @@ def test_revenue_bridge_and_waterfall(sales):
     assert int(w["residual"]) == 310 and int(w["current_revenue"]) == 785
 
 
+def figures(df) -> list[tuple]:
+    """All rows, by their first column, with rounded numbers."""
+    rows = [tuple(round(float(v), 2) if isinstance(v, (float, Decimal)) else v for v in r) for r in df.collect()]
+    return sorted(rows, key=lambda r: r[0])
+
+
+def test_dashboard_totals(sales):
+    total = kpis.kpi_yoy(sales, BASE, CURRENT)
+    assert figures(total) == [(320, 785, 145.31, 5, 12, 140, 64, 65.42, 2.21)]
+    assert figures(kpis.performance_index(total)) == [("aov", 64, 65.42, 102.21), ("orders", 5, 12, 240), ("revenue", 320, 785, 245.31)]
+    segments = {r[0]: r[1:] for r in figures(kpis.segment_kpi_yoy(sales, BASE, CURRENT).select(
+        "dynamic_customer_type", "base_customers", "current_customers", "base_orders", "current_orders", "base_revenue", "current_revenue"))}
+    assert segments == {"Old member": (3, 4, 3, 5, 210, 405), "Non-member": (1, 3, 1, 3, 30, 90),
+                        "New member": (1, 2, 1, 3, 80, 200), "Other": (0, 1, 0, 1, None, 90)}
+
+
+def test_dashboard_regions_and_brands(sales):
+    monthly, brands = marts.monthly_performance(sales), marts.brand_performance(sales)
+    assert figures(kpis.region_revenue_yoy(monthly, BASE, CURRENT)) == [("North", 140, 195, 39.29), ("South", 180, 590, 227.78)]
+    assert figures(kpis.voucher_revenue_by_region(monthly, CURRENT)) == [("North", 185, 32.17), ("South", 390, 67.83)]
+    assert figures(kpis.brand_growth(brands, 2022, 2023)) == [("Alpha", 210, 460, 250, 119.05), ("Beta", 125, 325, 200, 160)]
+    top = [r[:4] for r in figures(kpis.top_brands_by_segment(brands, 2023, 1))]
+    assert sorted(top) == [("New member", 1, "Alpha", 235), ("Non-member", 1, "Beta", 55), ("Old member", 1, "Beta", 240), ("Other", 1, "Alpha", 90)]
+
+
+def test_dashboard_vouchers(sales):
+    txns = marts.voucher_transactions(sales)
+    assert figures(kpis.voucher_performance(txns, CURRENT)) == [(W, 5, 6, 285, 47.5), (B, 4, 4, 310, 77.5)]
+    assert figures(kpis.activation_rate(cohorts.same_day_activation(sales, strict=False))) == [(3, 1, 33.33, 66.67)]
+    leaks = kpis.leakage_summary(abuse.voucher_abuse(txns, marts.customer_dimension(sales), CURRENT))
+    assert {r[:2]: r[2:] for r in figures(leaks)} == {
+        (abuse.NON_MEMBER_WELCOME, "Non-member"): (2, 2, 45), (abuse.NON_MEMBER_BIRTHDAY, "Non-member"): (1, 1, 35),
+        (abuse.LATE_WELCOME, "New member"): (1, 1, 55), (abuse.LATE_WELCOME, "Old member"): (1, 1, 40),
+        (abuse.BEFORE_REGISTRATION, "Other"): (1, 1, 90), (abuse.MULTIPLE_USAGE, "New member"): (1, 1, 45)}
+
+
 def test_same_day_activation(spark, sales):
     assert tuple(cohorts.same_day_activation(sales, strict=False).first()) == (3, 1, 2)
     with pytest.raises(Exception, match="unreadable registration date"):

@@ -74,3 +74,28 @@ def test_hot_lines_without_invoice_number_still_spread(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_hot_keys_are_found_behind_joins_and_null_keys_spread(spark, sf001):
+    txns = marts.voucher_transactions(read_sales(spark, sf001))
+    redeemed = txns.groupBy("invoice_number", "customer_id").count()
+    top = redeemed.groupBy("customer_id").count().orderBy(F.desc("count")).first()
+    if top["count"] >= 0.01 * redeemed.count():
+        assert top["customer_id"] in joins.hot_keys(redeemed, "customer_id")
+    # Made-up lines: most have no key at all.
+    lines = spark.range(900).selectExpr("if(id < 800, null, cast(id as string)) k", "cast(id as int) line_no")
+    assert joins.hot_keys(lines, "k")[0] is None
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        joined = joins.skew_safe_join(lines, lines.where("k is not null").selectExpr("k", "1 found"), "k", "left")
+        placed = joined.select("k", F.spark_partition_id().alias("task")).collect()
+        assert len({r["task"] for r in placed if r["k"] is None}) > 1
+        assert joined.count() == 900 and joined.where("found = 1").count() == 100
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_salts_follow_the_size_of_a_key(spark):
+    assert joins.salt_count(spark, 5_000_000_000) == 5000

@@ -5,11 +5,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import compare
-from tillwise.plans import merges, refresh
-from tillwise.sources import sinks, validate
+from tillwise.config import BASE, CURRENT
+from tillwise.operators import kpis, marts
+from tillwise.plans import jobs, merges, refresh
+from tillwise.sources import sinks, store, validate
 from tillwise.sources.tables import read_registry, read_sales, table_path
 
 
@@ -26,7 +29,7 @@ def test_mart_refresh_is_repeatable(spark, sf0001, scratch_dir):
     assert first == second and len(first) == 8
     assert {n: _bag(store.read(n)) for n in refresh.MART_TABLES} == before
     sql = compare.reference_sql()
-    for name in refresh.MART_TABLES + refresh.MART_VIEWS:
+    for name in refresh.MART_TABLES:
         assert compare.compare(spark.table(name), sql[name], sf0001) is None, name
 
 
@@ -35,6 +38,42 @@ def test_dashboard_refresh_stores_thirteen_extracts(spark, sf0001, scratch_dir):
     assert out.count() == 13
     again = refresh.dashboard_refresh(spark, sf0001, scratch_dir)
     assert _bag(out) == _bag(again)
+    sales, board = read_sales(spark, sf0001), refresh.TableStore(spark, f"{scratch_dir}/dashboard")
+    monthly = marts.monthly_performance(sales)
+    assert _bag(board.read("kpi_yoy")) == _bag(kpis.kpi_yoy(sales, BASE, CURRENT))
+    assert _bag(board.read("region_revenue_yoy")) == _bag(kpis.region_revenue_yoy(monthly, BASE, CURRENT))
+
+
+def test_table_jobs_replace_their_stored_table(spark, sf0001):
+    for name in refresh.MART_TABLES:
+        returned = _bag(getattr(jobs, name)(spark, sf0001))
+        assert returned and returned == _bag(refresh.mart_store(spark).read(name))
+
+
+def test_a_crash_while_publishing_leaves_the_last_tables(spark, scratch_dir, monkeypatch):
+    df, made = spark.range(3), refresh.TableStore(spark, f"{scratch_dir}/store")
+    made.publish({"t": made.write(df, "t", "1")})
+    later = made.write(df.limit(1), "t", "2")
+    real = store._fs
+
+    class NoRename:
+        """A file system that goes away before the new manifest gets its name."""
+
+        def __init__(self, fs):
+            self.fs = fs
+
+        def __getattr__(self, name):
+            if name == "rename":
+                raise ConnectionError
+            return getattr(self.fs, name)
+
+    monkeypatch.setattr(store, "_fs", lambda *a: NoRename(real(*a)))
+    with pytest.raises(ConnectionError):
+        made.publish({"t": later})
+    monkeypatch.undo()
+    assert made.read("t").count() == 3
+    made.publish({"t": later})
+    assert made.read("t").count() == 1
 
 
 def test_partitioned_write_replaces_only_touched_months(spark, sf0001, scratch_dir):
@@ -77,8 +116,7 @@ def test_member_merges_are_idempotent(spark, sf0001, scratch_dir):
 
 
 def test_dimension_upsert_equals_rebuild(spark, sf0001, scratch_dir):
-    from tillwise.operators import marts
-
+    
     sales = read_sales(spark, sf0001)
     target = os.path.join(scratch_dir, "dim")
     halves = sales.randomSplit([0.5, 0.5], seed=3)

@@ -43,28 +43,25 @@ def invoice_redemptions(txns: DataFrame, period: Period = CURRENT) -> DataFrame:
 def redemption_features(redemptions: DataFrame, dim: DataFrame) -> DataFrame:
     """Add ``is_member``, ``registration_date``, ``days_since_registration`` and
     ``usage_count`` (distinct invoices of the same customer and voucher within
-    the input; NULL customer keys form one set).
+    the input; 0 for lines that have neither a customer nor an invoice number).
 
-    The usage count is a grouped distinct count joined back, not a window, so a
-    customer with very many invoices is counted with partial aggregation rather
-    than gathered into one task.
+    The usage counts are grouped distinct counts, one small map per customer, so
+    a customer with very many invoices is never gathered into one task; they come
+    back with the customer's other attributes in one salted join.
     """
     lookup = dim.where(F.col("customer_id").isNotNull()).select(
         "customer_id", "is_member", "registration_date")
     usage = (redemptions.groupBy("customer_id", "promotion_name")
-             .agg(F.countDistinct("invoice_number").alias("usage_count"))
-             .withColumnRenamed("customer_id", "usage_customer_id")
-             .withColumnRenamed("promotion_name", "usage_promotion_name"))
-    enriched = skew_safe_join(redemptions, lookup, "customer_id", "left")
-    joined = enriched.join(
-        usage,
-        enriched["customer_id"].eqNullSafe(usage["usage_customer_id"])
-        & (enriched["promotion_name"] == usage["usage_promotion_name"]),
-        "left")
+             .agg(F.countDistinct("invoice_number").alias("uses"))
+             .where(F.col("customer_id").isNotNull() & F.col("promotion_name").isNotNull())
+             .groupBy("customer_id")
+             .agg(F.map_from_entries(F.collect_list(F.struct("promotion_name", "uses"))).alias("uses")))
+    customers = usage.join(lookup, "customer_id", "left")
+    joined = skew_safe_join(redemptions, customers, "customer_id", "left")
     return joined.select(
         *REDEMPTION_KEYS, "revenue", "is_member", "registration_date",
         F.datediff("order_date", "registration_date").alias("days_since_registration"),
-        "usage_count")
+        F.coalesce(F.col("uses")[F.col("promotion_name")], F.lit(0)).alias("usage_count"))
 
 
 def abuse_reason(policy: VoucherPolicy = POLICY) -> Column:

@@ -1,90 +1,75 @@
 """Lookup joins that stay balanced when one key holds a large share of the rows.
 
-A shared house card can carry a third of all sales lines. In a shuffled join
-every line of that key lands in one task, and adaptive skew splitting does not
-apply when the lookup side is an aggregate computed right after its shuffle.
-``skew_safe_join`` therefore finds the hot keys from a small sample and salts
-the join: each line of a hot key gets a salt from a hash of its invoice
-number and line number (narrow columns, so column pruning still reaches the
-scan; the line number is never NULL, so lines without an invoice number still
-spread; and the hash is deterministic, so a recomputed task salts alike),
-the lookup row of a hot key is repeated once per salt, and one shuffled join
-on (key, salt) spreads the hot key over as many tasks as there are salts. The
-lines are scanned once and every other key keeps salt 0. Only keys holding at
-least ``hot_share`` of the sampled rows count as hot, so there are at most
-``1 / hot_share`` of them and the lookup side grows by at most that many rows
-times the salt count. The salting never changes the result, only where rows
-are processed, so the hot keys found for a plan are remembered for the session
-(a bounded table keyed by the plan's semantic hash): reruns of the same job
-skip the sample, and a list gone stale only moves rows between tasks.
+A shared house card can carry a third of all sales lines, and guests have no key at
+all. In a shuffled join the lines of one key, and those without a key, land in one
+task, and adaptive skew splitting does not apply when the lookup side is an aggregate
+computed right after its shuffle. ``skew_safe_join`` therefore finds the hot keys in a
+sample and salts the join: a hot line gets a salt from a hash of its invoice number
+and line number (narrow columns, so column pruning still reaches the scan; and the
+hash is deterministic, so a recomputed task salts alike), the lookup row of a hot key
+is repeated once per salt, and one shuffled join on (key, salt) spreads the key.
+
+Keys with at least ``hot_share`` of the sampled rows are hot, so there are at most
+``1 / hot_share`` of them. The number of salts follows the size of the largest. The
+salting never changes the result, only where rows are processed, so what was found for
+a plan is remembered for the session (a bounded table keyed by the plan's semantic hash).
 """
 
 from __future__ import annotations
 
+import math
 from collections import OrderedDict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_SHARE = 0.01
-SAMPLE_ROWS = 200_000
+#: Shares of the rows to sample, until a sample has enough of them. Only small inputs,
+#: where it costs little, are read more than once.
+FRACTIONS = (0.001, 0.03, 1.0)
+ENOUGH_ROWS = 20_000
 SAMPLE_SEED = 17
 REMEMBERED_PLANS = 256
-MAX_SALTS = 512
+ROWS_PER_SALT = 1_000_000
 SALT = "_salt"
 SALT_BY = ("invoice_number", "line_no")
 
 _remembered: OrderedDict = OrderedDict()
 
 
-def hot_keys(df: DataFrame, key: str, hot_share: float = HOT_SHARE, sample_rows: int = SAMPLE_ROWS) -> list:
-    """Keys holding at least ``hot_share`` of a sample of ``df`` (NULL excluded).
-
-    The sample fraction is chosen from the input size estimate so that about
-    ``sample_rows`` rows are drawn; at most ``1 / hot_share`` keys are returned.
-    """
-    memo = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), key, hot_share, sample_rows)
-    if memo in _remembered:
-        _remembered.move_to_end(memo)
-        return list(_remembered[memo])
-    found = _sample_hot_keys(df, key, hot_share, sample_rows)
-    _remembered[memo] = tuple(found)
-    if len(_remembered) > REMEMBERED_PLANS:
-        _remembered.popitem(last=False)
-    return found
-
-
-def _sample_hot_keys(df: DataFrame, key: str, hot_share: float, sample_rows: int) -> list:
-    est = df.select(key).sample(False, _fraction(df, sample_rows), SAMPLE_SEED)
-    counts = est.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    if total == 0:
-        return []
-    limit = int(1 / hot_share)
-    rows = (counts.where(F.col(key).isNotNull() & (F.col("n") >= F.lit(hot_share * total)))
-            .orderBy(F.desc("n")).limit(limit).collect())
-    return [r[0] for r in rows]
-
-
-def _fraction(df: DataFrame, sample_rows: int) -> float:
-    stats = df._jdf.queryExecution().optimizedPlan().stats()
-    size = float(str(stats.sizeInBytes()))
-    try:
-        unknown = float(df.sparkSession.conf.get("spark.sql.defaultSizeInBytes", str(2 ** 63 - 1)))
-    except ValueError:
-        unknown = float(2 ** 63 - 1)
-    if size >= unknown:
-        # No size estimate (for example rows built in memory): count every key.
-        return 1.0
-    # Spark's size estimate assumes about 20 bytes per string and 8 per other value.
-    row_bytes = 8.0 + sum(20.0 if f.dataType.typeName() == "string" else 8.0 for f in df.schema.fields)
-    estimated_rows = max(1.0, size / row_bytes)
-    return min(1.0, sample_rows / estimated_rows)
-
-
-def salt_count(spark) -> int:
-    """Salts per hot key: one per shuffle partition, at most ``MAX_SALTS``."""
-    return max(1, min(MAX_SALTS, int(spark.conf.get("spark.sql.shuffle.partitions", "200"))))
+def hot_key_rows(df: DataFrame, key: str, hot_share: float = HOT_SHARE) -> dict:
+    """Keys holding at least ``hot_share`` of the rows, NULL included, with their
+    estimated numbers of rows, largest first."""
+    memo = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), key, hot_share)
+    if memo not in _remembered:
+        _remembered[memo] = _sample_hot_keys(df, key, hot_share)
+        if len(_remembered) > REMEMBERED_PLANS:
+            _remembered.popitem(last=False)
+    _remembered.move_to_end(memo)
+    return dict(_remembered[memo])
+
+
+def hot_keys(df: DataFrame, key: str, hot_share: float = HOT_SHARE) -> list:
+    """The keys of ``hot_key_rows``."""
+    return list(hot_key_rows(df, key, hot_share))
+
+
+def _sample_hot_keys(df: DataFrame, key: str, hot_share: float) -> dict:
+    for fraction in FRACTIONS:
+        rows = df.select(key) if fraction == 1 else df.select(key).sample(False, fraction, SAMPLE_SEED)
+        counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        # The most frequent keys and the sample's size, from one job.
+        found = counts.groupingSets([[F.col(key)], []], F.col(key)).agg(
+            F.sum("n").alias("n"), F.grouping_id().alias("all")).orderBy(F.desc("n")).limit(int(1 / hot_share) + 1).collect()
+        total = sum(r["n"] or 0 for r in found if r["all"])
+        if total >= ENOUGH_ROWS or fraction == 1:
+            return {r[0]: int(r["n"] / fraction) for r in found if not r["all"] and r["n"] >= hot_share * total}
+    return {}
+
+
+def salt_count(spark, rows: int = 0) -> int:
+    """Salts per hot key: one per shuffle partition, and more for a key of very many rows."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")), math.ceil(rows / ROWS_PER_SALT))
 
 
 def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
@@ -96,12 +81,14 @@ def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "left
     (all its plain columns when it has none of them)."""
     if how not in ("left", "inner"):
         raise ValueError("skew_safe_join supports left and inner joins")
+    rows = 0
     if hot is None:
-        hot = hot_keys(left, key)
+        found = hot_key_rows(left, key)
+        hot, rows = list(found), max(found.values(), default=0)
     if not hot:
         return left.join(right, on=key, how=how)
-    n = salts or salt_count(left.sparkSession)
-    is_hot = F.col(key).isin(hot)
+    n = salts or salt_count(left.sparkSession, rows)
+    is_hot = F.coalesce(F.col(key).isin([k for k in hot if k is not None]), F.lit(None in hot))
     spread = [F.col(c) for c in salt_by if c in left.columns] or [
         F.col(f.name) for f in left.schema.fields if f.dataType.typeName() not in ("map", "array", "struct")]
     salted_left = left.withColumn(

@@ -83,12 +83,16 @@ def birthday_voucher_policy_check(sales: DataFrame, latest: DataFrame,
                 .agg(F.sum("revenue").cast(MONEY).alias("revenue")))
     yearly = (invoices.where(F.col("customer_number").isNotNull())
               .groupBy("customer_number", F.year("order_date").alias("use_year"))
-              .agg(F.countDistinct("invoice_number").alias("uses_in_year")))
+              .agg(F.countDistinct("invoice_number").alias("uses"))
+              .where(F.col("use_year").isNotNull())
+              .groupBy("customer_number")
+              .agg(F.map_from_entries(F.collect_list(F.struct("use_year", "uses"))).alias("uses")))
     members = latest.select(F.col("member_number").alias("customer_number"), "birth_month",
                             F.lit(True).alias("registered"))
+    members = yearly.join(members, "customer_number", "left")
     rows = (invoices.withColumn("use_year", F.year("order_date"))
             .transform(lambda df: skew_safe_join(df, members, "customer_number", "left"))
-            .join(yearly, on=["customer_number", "use_year"], how="left"))
+            .withColumn("uses_in_year", F.col("uses")[F.col("use_year")]))
     reason = (F.when(F.col("customer_number").isNull(), F.lit("Guest"))
               .when(F.col("registered").isNull(), F.lit("Not registered"))
               .when(F.col("birth_month").isNull(), F.lit("Birth month unknown"))

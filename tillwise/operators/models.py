@@ -248,12 +248,16 @@ def brand_recommendations(sales: DataFrame, k: int = 5, before: dt.date | None =
                           prior_strength: float | None = None) -> DataFrame:
     """The k brands each member is most likely to buy next, scored by the
     member's own brand shares shrunk toward the brands' overall shares. The
-    shrinkage strength is fitted on the latest month of history unless given.
+    shrinkage strength is fitted on the month before the latest unless given.
+    Without sales there are no recommendations.
     Brands already bought stay candidates, since repeat purchases are likely."""
     if prior_strength is None:
         last = before or sales.agg(F.max("order_date")).first()[0]
-        cutoff = (last.replace(day=1) if before is None else before)
-        prior_strength = fit_prior_strength(sales, cutoff, k)
+        if last is None:
+            prior_strength = 1.0
+        else:
+            cutoff = (last.replace(day=1) if before is None else before)
+            prior_strength = fit_prior_strength(sales, cutoff, k)
     return _score_brands(brand_affinity(sales, before=before), k, prior_strength)
 
 
@@ -298,7 +302,8 @@ def redemption_anomaly_scores(sales: DataFrame, products: DataFrame, promotions:
         *[F.percentile_approx(f"dev_{m}", 0.5, 10000).alias(f"mad_{m}") for m in metrics])
     inv = inv.join(mad, "promotion_name", "left")
     for m, z in metrics.items():
-        scale = F.col(f"mad_{m}") * F.lit(1.4826)
+        # Most customers redeem once a month, so that deviation is often zero.
+        scale = F.greatest(F.col(f"mad_{m}") * F.lit(1.4826), F.lit(1.0 if m == "uses_in_month" else 0.0))
         inv = inv.withColumn(z, F.when(scale > 0, (F.col(m).cast("double") - F.col(f"med_{m}")) / scale)
                              .otherwise(F.lit(0.0)))
     score = F.sqrt(sum(F.coalesce(F.col(z), F.lit(0.0)) * F.coalesce(F.col(z), F.lit(0.0))

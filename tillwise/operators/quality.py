@@ -30,7 +30,8 @@ def data_quality_profile(sales: DataFrame) -> DataFrame:
     """Rows, NULLs, distinct values and unreadable values for every column.
 
     The table is unpivoted to (column, value) pairs and counted per pair, so
-    each column's distinct count is a grouped count with map-side combining.
+    each column's distinct count is a grouped count with map-side combining. An
+    empty table has a row of zeros for every column.
     Values are compared as their exact text form.
     """
     od = F.col("order_date")
@@ -51,7 +52,9 @@ def data_quality_profile(sales: DataFrame) -> DataFrame:
                     .alias("nulls"),
                     F.count("value").alias("distinct_values"),
                     F.sum("bad").cast("long").alias("unreadable")))
-    return profile
+    names = sales.sparkSession.createDataFrame([(name,) for name in SALES_COLUMNS], "column_name string")
+    return names.join(profile, "column_name", "left").select(
+        "column_name", *(F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in profile.columns[1:]))
 
 
 def exact_duplicate_lines(sales: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each job takes a ``SparkSession`` and the folder holding the source tables,
 reads what it needs with the declared schemas and returns a lazy DataFrame with
-the default periods and policy. Nothing here triggers an action.
+the default periods and policy. Jobs that store tables, merge, fit models or look for
+hot keys run Spark jobs of their own first.
 """
 
 from __future__ import annotations
@@ -47,28 +48,32 @@ def segment_by_member_number(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich.segment_by_member_number(_sales(spark, base_dir))
 
 
-# Stored tables.
+# Stored tables: each job replaces its table and returns it as stored.
 
 def customer_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
-    return marts.customer_dimension(_sales(spark, base_dir))
+    return refresh.replace_table(spark, "customer_dimension", marts.customer_dimension(_sales(spark, base_dir)))
 
 
 def monthly_performance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return marts.monthly_performance(_sales(spark, base_dir))
+    return refresh.replace_table(spark, "monthly_performance", marts.monthly_performance(_sales(spark, base_dir)))
 
 
 def voucher_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return marts.voucher_transactions(_sales(spark, base_dir))
+    return refresh.replace_table(spark, "voucher_transactions", _ledger(spark, base_dir), ["order_date"])
 
 
 def brand_performance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return marts.brand_performance(_sales(spark, base_dir))
+    return refresh.replace_table(spark, "brand_performance", marts.brand_performance(_sales(spark, base_dir)))
+
+
+def _ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    return marts.voucher_transactions(_sales(spark, base_dir))
 
 
 # Voucher audit.
 
 def invoice_redemptions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return abuse.invoice_redemptions(voucher_transactions(spark, base_dir), CURRENT)
+    return abuse.invoice_redemptions(_ledger(spark, base_dir), CURRENT)
 
 
 def _ledger_and_dimension(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -100,11 +105,11 @@ def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def birthday_user_groups(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.birthday_user_groups(voucher_transactions(spark, base_dir))
+    return cohorts.birthday_user_groups(_ledger(spark, base_dir))
 
 
 def birthday_user_value(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.birthday_user_value(voucher_transactions(spark, base_dir))
+    return cohorts.birthday_user_value(_ledger(spark, base_dir))
 
 
 def customer_revenue_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -138,7 +143,7 @@ def performance_index(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def segment_revenue_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.segment_revenue_share(monthly_performance(spark, base_dir))
+    return kpis.segment_revenue_share(marts.monthly_performance(_sales(spark, base_dir)))
 
 
 def segment_kpi_yoy(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -146,19 +151,19 @@ def segment_kpi_yoy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def promotion_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.promotion_mix(monthly_performance(spark, base_dir))
+    return kpis.promotion_mix(marts.monthly_performance(_sales(spark, base_dir)))
 
 
 def region_revenue_yoy(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.region_revenue_yoy(monthly_performance(spark, base_dir), BASE, CURRENT)
+    return kpis.region_revenue_yoy(marts.monthly_performance(_sales(spark, base_dir)), BASE, CURRENT)
 
 
 def brand_growth(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.brand_growth(brand_performance(spark, base_dir), BASE.year, CURRENT.year)
+    return kpis.brand_growth(marts.brand_performance(_sales(spark, base_dir)), BASE.year, CURRENT.year)
 
 
 def top_brands_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.top_brands_by_segment(brand_performance(spark, base_dir), CURRENT.year, 5)
+    return kpis.top_brands_by_segment(marts.brand_performance(_sales(spark, base_dir)), CURRENT.year, 5)
 
 
 def revenue_waterfall(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -166,7 +171,7 @@ def revenue_waterfall(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def voucher_performance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.voucher_performance(voucher_transactions(spark, base_dir), CURRENT)
+    return kpis.voucher_performance(_ledger(spark, base_dir), CURRENT)
 
 
 def activation_rate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -174,7 +179,7 @@ def activation_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def voucher_revenue_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.voucher_revenue_by_region(monthly_performance(spark, base_dir), CURRENT)
+    return kpis.voucher_revenue_by_region(marts.monthly_performance(_sales(spark, base_dir)), CURRENT)
 
 
 def leakage_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -229,7 +234,7 @@ def daily_revenue_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def brand_segment_yoy(spark: SparkSession, base_dir: str) -> DataFrame:
-    return insights.brand_segment_yoy(brand_performance(spark, base_dir), BASE.year, CURRENT.year)
+    return insights.brand_segment_yoy(marts.brand_performance(_sales(spark, base_dir)), BASE.year, CURRENT.year)
 
 
 def store_revenue_yoy(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -294,7 +299,7 @@ def _current_members(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dim_customer_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
-    return members.dim_customer_enriched(customer_dimension(spark, base_dir),
+    return members.dim_customer_enriched(marts.customer_dimension(_sales(spark, base_dir)),
                                          _current_members(spark, base_dir))
 
 

@@ -44,6 +44,14 @@ def build_mart(spark: SparkSession, sales: DataFrame, store: TableStore,
     store.publish(entries)
 
 
+def replace_table(spark: SparkSession, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    """Store ``df`` as the current version of one mart table, and return that table."""
+    store = mart_store(spark)
+    entry = store.write(df, name, run_id(), partition_by)
+    store.publish({name: entry})
+    return store.read_entry(spark, entry)
+
+
 def register_mart(spark: SparkSession, sales: DataFrame, store: TableStore,
                   period: Period = CURRENT, base: Period = BASE,
                   policy: VoucherPolicy = POLICY) -> dict[str, DataFrame]:
@@ -102,12 +110,11 @@ def dashboard_extracts(spark: SparkSession, sales: DataFrame, mart: TableStore,
 
 
 def dashboard_refresh(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Store all dashboard extracts from the mart, replacing the previous ones;
-    the mart is built first when none is stored yet."""
+    """Store all dashboard extracts, replacing the previous ones. The mart is
+    rebuilt first, so that all extracts describe the same sales lines."""
     sales = read_sales(spark, base_dir)
     mart = mart_store(spark, None if root is None else f"{root}/mart")
-    if not mart.exists():
-        build_mart(spark, sales, mart)
+    build_mart(spark, sales, mart)
     board = TableStore(spark, subdir(spark, "dashboard") if root is None else f"{root}/dashboard")
     version = run_id()
     extracts = dashboard_extracts(spark, sales, mart)

@@ -61,6 +61,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         current = spark.sparkContext.getCheckpointDir()
         path = current if current else None
+    if not path and not spark.sparkContext.master.startswith("local["):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     if not path:
         path = tempfile.mkdtemp(prefix="tillwise-")
         spark.sparkContext.setCheckpointDir(path)

@@ -46,12 +46,19 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text_once(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file; fails if it already exists (no overwrite)."""
-    out = _fs(spark, path).create(_jvm_path(spark, path), False)
+    """Create a small file whole or not at all; fails if it already exists.
+
+    It is written under another name first, so a crash leaves no half-written file
+    that readers would find.
+    """
+    fs, part = _fs(spark, path), f"{path}.{uuid.uuid4().hex}.part"
+    out = fs.create(_jvm_path(spark, part), False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if fs.exists(_jvm_path(spark, path)) or not fs.rename(_jvm_path(spark, part), _jvm_path(spark, path)):
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
