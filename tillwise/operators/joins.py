@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 HOT_SHARE = 0.01
 #: Shares of the rows to sample, until a sample has enough of them. Only small inputs,
-#: where it costs little, are read more than once.
-FRACTIONS = (0.001, 0.03, 1.0)
+#: where it costs little, are counted whole.
+FRACTIONS = (0.001, 1.0)
 ENOUGH_ROWS = 20_000
 SAMPLE_SEED = 17
 REMEMBERED_PLANS = 256
@@ -88,7 +88,7 @@ def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "left
     if not hot:
         return left.join(right, on=key, how=how)
     n = salts or salt_count(left.sparkSession, rows)
-    is_hot = F.coalesce(F.col(key).isin([k for k in hot if k is not None]), F.lit(None in hot))
+    is_hot = F.when(F.col(key).isNull(), None in hot).otherwise(F.col(key).isin([k for k in hot if k is not None]))
     spread = [F.col(c) for c in salt_by if c in left.columns] or [
         F.col(f.name) for f in left.schema.fields if f.dataType.typeName() not in ("map", "array", "struct")]
     salted_left = left.withColumn(
