@@ -92,7 +92,7 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = table(spark, base_dir, "pages").select("page_id", "url", parts[0].alias("host"), parts[1].alias("path"))
     ruled = urls.by_rules(F.col("host"), F.col("path"), URL_RULES)
     pages = pages.select("*", ruled["rule"].alias("rule"), ruled["allow"].alias("allow"))
-    scores = urls.score(pages, urls.train(pages))
+    scores = stored(urls.score(pages, stored(urls.train(pages), "url-model")), "url-scores")
     limit = urls.calibrate(scores)
     allow = F.coalesce("row.allow", F.col("score") >= limit)
     return scores.select("row.page_id", "row.host", "row.path", "row.rule",

@@ -1,24 +1,27 @@
 """URL filters: fixed host rules, then a character language-model ratio.
 
-The models are counts of three-character strings over a small alphabet, one for
-accepted and one for rejected URLs. Contexts of two, one and no characters are
-interpolated by how often each was seen. All strings that the alphabet allows
-(40 cubed) get a log-likelihood difference, so the table of them has the same size
-whatever the input. A URL's score is its mean difference a character.
+The models are tables of how often each string of up to six characters stands in
+accepted and in rejected URLs; they grow with the URLs. The likelihood of a character
+after the five before it is interpolated with those after four and fewer, by how often
+each context was seen. A URL's score is its mean log-likelihood difference a character.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.text import col, whole_row
 
-ALPHABET = "abcdefghijklmnopqrstuvwxyz0./-_?=&:#%~^$"
+#: Stand before and after a URL, so that its first and last characters have contexts too.
+START, END = "\x02", "\x03"
+#: Characters of the longest strings that are counted, and the likelihood of a character never seen.
+LONGEST, UNSEEN = 6, 1 / 256
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+SITE = r"(?s)^.*?://[^/?#]*"
 
 
 @dataclass(frozen=True)
@@ -52,55 +55,77 @@ def by_rules(host: Column, path: Column, rules: list[UrlRule]) -> Column:
     return chosen
 
 
-def letters(url: Column) -> Column:
-    """Characters of a URL between its start and end marks; digits and rare ones are merged."""
-    plain = F.translate(F.lower(F.coalesce(url.cast("string"), F.lit(""))), "123456789", "000000000")
-    return F.split(F.concat(F.lit("^^"), F.regexp_replace(plain, r"[^a-z0./\-_?=&:#%]", "~"), F.lit("$")), "")
+def marked(url: Column) -> Column:
+    """A URL between its marks. Scheme and host are in small letters, all else is as it was."""
+    url = F.coalesce(url.cast("string"), F.lit(""))
+    site = F.regexp_extract(url, SITE, 0)
+    return F.concat(F.lit(START), F.translate(site, CAPITALS, SMALL), F.substring(url, F.char_length(site) + 1, F.char_length(url)), F.lit(END))
+
+
+def endings(text: Column, most: int) -> Column:
+    """The last one, two and up to ``most`` characters of a text, as far as it has them."""
+    return F.transform(F.sequence(F.lit(1), F.least(F.char_length(text), F.lit(most))), lambda n: F.right(text, n))
 
 
-def triples(chars: Column) -> Column:
-    """All three-character strings, from a column of ``letters``."""
-    return F.transform(F.sequence(F.lit(0), F.size(chars) - 3),
-                       lambda i: F.concat(F.get(chars, i), F.get(chars, i + 1), F.get(chars, i + 2)))
+def longest_strings(text: Column) -> Column:
+    """For each character after the start mark, the string of at most ``LONGEST`` that ends with it."""
+    return F.transform(F.sequence(F.lit(2), F.char_length(text)), lambda end: F.substring(
+        text, F.greatest(end - LONGEST + 1, F.lit(1)), F.least(end, F.lit(LONGEST))))
 
 
-def train(urls: DataFrame, url_col: str = "url", allow_col: str = "allow", weight: float = 2.0) -> list[float]:
-    """Log-likelihood difference of every possible triple, in the order of the alphabet.
+def train(urls: DataFrame, url_col: str = "url", allow_col: str = "allow") -> DataFrame:
+    """(string, allowed, blocked): how often labelled URLs of either kind have each string.
 
-    ``weight`` says how many sightings of a context outweigh the next shorter one.
-    Rows without a label are ignored; without labelled rows all ratios are zero.
+    Rows without a label are ignored; without labelled rows the table is empty. The
+    start mark is counted as well: every string then is seen as often as a character
+    follows it, unless it ends the URL.
     """
-    labelled = urls.where(col(allow_col).isNotNull())
-    split = labelled.select(col(allow_col).alias("allow"), letters(col(url_col)).alias("chars"))
-    counts = split.select("allow", F.explode(triples(F.col("chars"))).alias("triple")).groupBy(
-        "triple").agg(F.count_if("allow").alias("allowed"), F.count_if(~F.col("allow")).alias("blocked"))
-    size = len(ALPHABET)
-    places = [F.substring(F.lit(ALPHABET), (F.floor(F.col("id") / size ** k) % size + 1).cast("int"), F.lit(1)) for k in (2, 1, 0)]
-    table = urls.sparkSession.range(size ** 3).select("id", *(p.alias(x) for p, x in zip(places, "abc"))).withColumn(
-        "triple", F.concat("a", "b", "c")).join(counts, "triple", "left")
-
-    def likelihood(seen: str) -> Column:
-        n = F.coalesce(F.col(seen), F.lit(0))
-        total = lambda *by: F.sum(n).over(Window.partitionBy(*by))
-        shorter = (total("b", "c") + weight / size) / (total("b") + weight)
-        return (n + weight * shorter) / (total("a", "b") + weight)
-
-    ratios = table.select("id", (F.log(likelihood("allowed")) - F.log(likelihood("blocked"))).alias("ratio"))
-    return [r["ratio"] for r in ratios.orderBy("id").collect()]
-
-
-def score(urls: DataFrame, model: list[float], url_col: str = "url") -> DataFrame:
+    labelled = urls.where(col(allow_col).isNotNull()).select(col(allow_col).alias("allow"), marked(col(url_col)).alias("text"))
+    longest = labelled.select("allow", F.explode(F.concat(F.array(F.lit(START)), longest_strings(F.col("text")))).alias("longest"))
+    counts = [F.count_if("allow").alias("allowed"), F.count_if(~F.col("allow")).alias("blocked")]
+    sums = [F.sum(c).alias(c) for c in ("allowed", "blocked")]
+    return longest.groupBy("longest").agg(*counts).select(
+        F.explode(endings(F.col("longest"), LONGEST)).alias("string"), "allowed", "blocked").groupBy("string").agg(*sums)
+
+
+def ratios(strings: DataFrame, model: DataFrame, weight: float) -> DataFrame:
+    """(longest, ratio): log-likelihood difference of the last character of each string.
+
+    Every string looks up its own endings and those of its context. Endings that the
+    model lacks count as never seen, which leaves the likelihood of the shorter ones.
+    """
+    seen = model.where(F.char_length("string") == 1).agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("allowed", "blocked"))).first()
+    context = F.left("longest", F.char_length("longest") - 1)
+    parts = strings.select("longest", F.posexplode(endings(F.col("longest"), LONGEST)).alias("at", "string")).union(
+        strings.where(F.char_length("longest") > 1).select(
+            "longest", F.posexplode(endings(context, LONGEST - 1)).alias("at", "string")).withColumn("at", -1 - F.col("at")))
+    found = parts.join(model, "string", "left").groupBy("longest").agg(*(
+        F.coalesce(F.sum(F.when(F.col("at") == at, F.col(kind))), F.lit(0)).alias(f"{kind}{at}")
+        for kind in ("allowed", "blocked") for at in range(1 - LONGEST, LONGEST)))
+
+    def likelihood(kind: str, total: int) -> Column:
+        out = (F.col(f"{kind}0") + weight * UNSEEN) / (total + weight)
+        for at in range(1, LONGEST):
+            out = (F.col(f"{kind}{at}") + weight * out) / (F.col(f"{kind}{-at}") + weight)
+        return out
+
+    return found.select("longest", (F.log(likelihood("allowed", seen[0])) - F.log(likelihood("blocked", seen[1]))).alias("ratio"))
+
+
+def score(urls: DataFrame, model: DataFrame, url_col: str = "url", weight: float = 2.0) -> DataFrame:
     """Each input row as a struct ``row`` with its mean ratio a character, ``score``.
 
-    A null URL is scored as an empty one; repeated rows stay apart. The model is part
-    of the expression, so no row leaves its task.
+    A null URL is scored as an empty one; repeated rows stay apart. ``weight`` says how
+    many sightings of a context outweigh the next shorter one. Each different URL is
+    scored once, by joins, as the model may be larger than a task's memory.
     """
-    ratios = F.split(F.lit(",".join(f"{r:.4f}" for r in model)), ",").cast("array<float>")
-    coded = urls.select(whole_row(urls), F.transform(letters(col(url_col)), lambda c: F.instr(F.lit(ALPHABET), c) - 1).alias("codes"))
-    size, codes = len(ALPHABET), F.col("codes")
-    at = lambda i: (F.get(codes, i) * size + F.get(codes, i + 1)) * size + F.get(codes, i + 2)
-    total = F.aggregate(F.sequence(F.lit(0), F.size(codes) - 3), F.lit(0.0), lambda sum_, i: sum_ + F.get(ratios, at(i)))
-    return coded.select("row", (total / (F.size(codes) - 2)).alias("score"))
+    rows = urls.select(whole_row(urls), marked(col(url_col)).alias("text"))
+    places = rows.select("text").distinct().select("text", F.explode(longest_strings(F.col("text"))).alias("longest"))
+    known = ratios(places.select("longest").distinct(), model, weight)
+    # Under a computed key both sides are dealt anew, and Spark can split strings that most URLs share.
+    known = known.select(F.concat("longest", F.lit("")).alias("longest"), "ratio")
+    scores = places.join(known, "longest").groupBy("text").agg(F.avg("ratio").alias("score"))
+    return rows.join(scores, "text").select("row", "score")
 
 
 def calibrate(scored: DataFrame, allow_col: str = "allow", wrong: float = 0.05) -> float:
