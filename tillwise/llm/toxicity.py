@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 import re
 import unicodedata
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -69,7 +69,7 @@ class Lexicon:
         for phrase in self.exceptions:
             words, at, harmless = phrase.split(), 0, []
             for word in words:
-                if any(word.startswith(entry) for entry in self.weights):
+                if any(word[:k] in self.weights for k in range(1, len(word) + 1)):
                     harmless.append(at)
                 at += len(word) + 1
             found.add_word(f" {phrase} ", (len(phrase) + 1, 0.0, tuple(harmless)))
@@ -161,36 +161,39 @@ def phrases(lexicon: Lexicon) -> Callable[[str], set[str]]:
 
 def most_telling(support: dict[str, int]) -> list[str]:
     """Of entries that begin one another, the shortest, made longer while its texts stay."""
-    chosen: list[str] = []
+    chosen: dict[str, None] = {}
+    longer_by_one: dict[str, list[str]] = defaultdict(list)
+    for entry in support:
+        longer_by_one[entry[:-1]].append(entry)
     for entry in sorted(support, key=lambda e: (len(e), e)):
-        if not entry.startswith(tuple(chosen)):
-            while longer := [e for e in support if len(e) == len(entry) + 1 and e.startswith(entry) and support[e] >= 0.9 * support[entry]]:
+        if not any(entry[:k] in chosen for k in range(1, len(entry) + 1)):
+            while longer := [e for e in longer_by_one.get(entry, []) if support[e] >= 0.9 * support[entry]]:
                 entry = longer[0]
-            chosen.append(entry)
-    return chosen
+            chosen[entry] = None
+    return list(chosen)
 
 
-def learn_lexicon(sample: DataFrame, support: int = 8, odds: float = 30.0, size: int = 5000) -> Lexicon:
+def learn_lexicon(sample: DataFrame, support: int = 8, odds: float = 30.0) -> Lexicon:
     """A lexicon from (text, label) rows, label 1 for toxic; the sample is read several times.
 
     Entries have at least ``support`` different pairs of neighbours in toxic texts and
-    are ``odds`` times as frequent there; at most the ``size`` most frequent are looked
-    at. Without toxic or without clean texts the lexicon is empty and all scores are 0.
+    are ``odds`` times as frequent there. All that qualify are looked at: their number
+    is bounded by the sample. Without toxic or without clean texts the lexicon is empty
+    and all scores are 0.
     """
     toxic, clean = sample.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     if not toxic or not clean:
         return Lexicon({})
     ratio = ((F.col("toxic") + 0.5) / (toxic + 1)) / ((F.col("clean") + 0.5) / (clean + 1))
     found = tallies(sample, beginnings, support).where((F.col("toxic") >= support) & (ratio >= odds)).withColumn(
-        "ratio", ratio).orderBy(F.desc("toxic"), "entry").limit(size).collect()
+        "ratio", ratio).collect()
     ratios, texts = {r["entry"]: r["ratio"] for r in found}, {r["entry"]: r["toxic"] for r in found}
     varied = tallies(sample.where("label = 1"), neighbours(frozenset(ratios)), 1).groupBy(
         F.split("entry", " ")[0].alias("entry")).count().where(F.col("count") >= support).collect()
     # Copies of one text repeat its neighbours; words in use have new ones in most texts.
     entries = most_telling({r["entry"]: texts[r["entry"]] for r in varied if r["count"] >= 0.5 * texts[r["entry"]]})
     lexicon = Lexicon({e: math.log(ratios[e]) for e in entries})
-    harmless = tallies(sample, phrases(lexicon), 3).where((F.col("clean") >= 3) & (ratio < 1)).orderBy(
-        F.desc("clean"), "entry").limit(size).collect()
+    harmless = tallies(sample, phrases(lexicon), 3).where((F.col("clean") >= 3) & (ratio < 1)).collect()
     lexicon = Lexicon(lexicon.weights, frozenset(r["entry"] for r in harmless))
     return Lexicon(lexicon.weights, lexicon.exceptions, even_weight(sample, lexicon))
 
