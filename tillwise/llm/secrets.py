@@ -30,10 +30,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "literal")
 
-SIGN = re.compile(r":=|=>|=(?!=)|:(?![:/])")
-NAME_BEFORE = re.compile(r"""([A-Za-z_$][\w$.-]*)["'\]]{0,2}[\x20\t]*\Z""")
-TERM = re.compile(r"""[\x20\t]*(?:"([^"\n]{0,4096})"|'([^'\n]{0,4096})'|([\w$./+~-]+=*))[\x20\t]*(\+?)""")
-NAME_ROOM, MOST_TERMS = 96, 16
+#: Starts at whole runs of name characters and never gives back any, so a long run is read once.
+ASSIGNMENT = re.compile(r"""(?<![\w$.-])([\w$.-]++)["'\]]{0,2}[\x20\t]*+(?::=|=>|=(?!=)|:(?![:/]))""")
+NAME = re.compile(r"[A-Za-z_$].*")
+TERM = re.compile(r"""[\x20\t]*+(?:"([^"\n]*+)"|'([^'\n]*+)'|([\w$./+~-]++=*+))[\x20\t]*+(\+?)""")
 NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 #: How much each part of a name says about what it holds.
 SENSITIVE = {
@@ -76,25 +76,35 @@ def randomness(value: str) -> float:
 
 
 def assigned_literals(text: str) -> Iterator[tuple[int, int, int]]:
-    """(start, end, sensitivity) of literals, once for each assignment that they reach."""
-    held: dict[str, list[tuple[int, int, int]]] = {}
-    for sign in SIGN.finditer(text):
-        before = NAME_BEFORE.search(text[max(0, sign.start() - NAME_ROOM):sign.start()])
-        if not before:
+    """(start, end, sensitivity) of assigned literals, by the most sensitive name that they reach.
+
+    An expression can only use names assigned before it. So going back from the last
+    assignment, each hands its sensitivity to those it uses, however long the chain.
+    """
+    latest: dict[str, int] = {}
+    weights: list[int] = []
+    expressions: list[tuple[list[tuple[int, int]], list[int]]] = []
+    for found in ASSIGNMENT.finditer(text):
+        if not (name := NAME.search(found[1])):
             continue
-        name, at, literals = before[1], sign.end(), []
-        weight = sensitivity(name)
-        while len(literals) < MOST_TERMS and (term := TERM.match(text, at)):
+        at, literals, used = found.end(), [], []
+        while term := TERM.match(text, at):
             which = next(k for k in (1, 2, 3) if term[k] is not None)
-            if which == 3 and term[3] in held:
-                literals += [(start, end, max(weight, before_it)) for start, end, before_it in held[term[3]]]
+            if which == 3 and term[3] in latest:
+                used.append(latest[term[3]])
             else:
-                literals.append((*term.span(which), weight))
+                literals.append(term.span(which))
             at = term.end()
             if not term[4]:
                 break
-        held[name] = literals
-        yield from literals
+        latest[name[0]] = len(weights)
+        weights.append(sensitivity(name[0]))
+        expressions.append((literals, used))
+    while expressions:
+        (literals, used), weight = expressions.pop(), weights.pop()
+        for k in used:
+            weights[k] = max(weights[k], weight)
+        yield from ((start, end, weight) for start, end in literals)
 
 
 def secrets(text: str | None) -> list[Span]:
