@@ -116,8 +116,39 @@ def verdict(rules: list[Rule]) -> Column:
     return out.otherwise(True)
 
 
-def best_condition(counts: list, thresholds: dict[str, list[float]], inside: Rule) -> Condition | None:
-    """The threshold with the highest information gain over the counts by bin."""
+def fine_thresholds(rows: DataFrame, steps: int, support: int) -> dict[str, list[float]]:
+    """Quantiles of each measure that grow finer toward both ends.
+
+    What lies beyond the outermost of them is divided into ``steps`` parts again, until
+    fewer than ``support`` rows are left, so that a few extreme texts can be told apart
+    among any number of others.
+    """
+    shares = [k / steps for k in range(1, steps)]
+    found: dict[str, set[float]] = {name: set() for name in measures()}
+    parts = [(name, (False, True), value) for name, value in measures().items()]
+    while parts:
+        cuts = rows.agg(*(F.when(F.count(v) >= support, F.percentile_approx(v, shares, 1000)).alias(f"part{k}")
+                          for k, (*_, v) in enumerate(parts))).first()
+        beyond = []
+        for (name, ends, _), new in zip(parts, cuts):
+            if new:
+                found[name].update(new)
+                value = measures()[name]
+                beyond += [(name, (above,), F.when(value > max(new) if above else value < min(new), value)) for above in ends]
+        parts = beyond
+    return {name: sorted(cuts) for name, cuts in found.items()}
+
+
+def below(value: Column, thresholds: list[float]) -> Column:
+    """How many thresholds lie below the value."""
+    return F.size(F.filter(F.lit(thresholds), lambda t: value > t))
+
+
+def best_condition(counts: list, thresholds: dict[str, list[float]], inside: Rule, support: int) -> Condition | None:
+    """The threshold with the highest information gain over the counts by bin.
+
+    Only thresholds with at least ``support`` bad texts on their side are looked at.
+    """
     bins: dict[str, dict[int, tuple[int, int]]] = {}
     for r in counts:
         bins.setdefault(r["measure"], {})[r["step"]] = (r["bad"], r["good"])
@@ -131,28 +162,28 @@ def best_condition(counts: list, thresholds: dict[str, list[float]], inside: Rul
             b, g = by_step.get(step, (0, 0))
             low_bad, low_good = low_bad + b, low_good + g
             for above, p, n in ((False, low_bad, low_good), (True, bad - low_bad, good - low_good)):
-                if p and (new := p * (math.log2(p / (p + n)) - before)) > gain:
+                if p >= support and (new := p * (math.log2(p / (p + n)) - before)) > gain:
                     best, gain = Condition(measure, above, threshold, step), new
     return None if best in inside else best
 
 
 def learn_rules(labelled: DataFrame, folder: str, good: str = "good", key: str = "key", steps: int = 24,
-                max_rules: int = 5, max_conditions: int = 3, precision: float = 0.97, support: int = 5) -> list[Rule]:
+                max_conditions: int = 3, precision: float = 0.97, support: int = 5) -> list[Rule]:
     """Rules that reject bad texts, from ``statistics`` rows with a boolean label.
 
     A third of the rows, by a hash of ``key``, prunes; a rule enters the list only
     if it is right for a share of at least ``precision`` of the pruning rows that
-    it covers, and covers ``support`` of them. Rows with a null label or failing
-    the base checks take no part; without usable rows the list is empty. Counts
-    by bin are kept in ``folder``, which all executors share.
+    it covers, and covers ``support`` of them. The rows of a rule that fails are no
+    longer learned from, and learning ends when no condition has ``support`` bad
+    texts left. Rows with a null label or failing the base checks take no part;
+    without usable rows the list is empty. Counts by bin are kept in ``folder``,
+    which all executors share.
     """
     rows = labelled.where(F.col(good).isNotNull() & ~base_failed())
-    shares = [k / steps for k in range(1, steps)]
-    found = rows.agg(*(F.percentile_approx(m, shares, 1000).alias(name) for name, m in measures().items())).first()
-    thresholds = {name: sorted(set(found[name] or [])) for name in measures()}
+    thresholds = fine_thresholds(rows, steps, max(1, support))
     if not any(thresholds.values()):
         return []
-    bins = [sum((m > t).cast("int") for t in thresholds[name]).alias(name) for name, m in measures().items()]
+    bins = [below(m, thresholds[name]).alias(name) for name, m in measures().items()]
     held = (F.pmod(F.xxhash64(key), F.lit(3)) == 0).alias("held")
     rows.select(held, *bins, good).groupBy("held", *measures()).agg(
         F.count_if(~F.col(good)).alias("bad"), F.count_if(good).alias("good")).write.parquet(folder)
@@ -160,25 +191,25 @@ def learn_rules(labelled: DataFrame, folder: str, good: str = "good", key: str =
     growing, pruning = cells.where("not held"), cells.where("held")
     columns = F.array(*(F.struct(F.lit(m).alias("measure"), F.col(m).alias("step")) for m in measures()))
     rules: list[Rule] = []
-    while len(rules) < max_rules:
+    while True:
         rule: Rule = ()
         while len(rule) < max_conditions:
             inside = growing.where(both([c.in_bins() for c in rule]))
             counts = inside.select("bad", "good", F.explode(columns).alias("at")).groupBy("at.measure", "at.step").agg(
                 F.sum("bad").alias("bad"), F.sum("good").alias("good")).collect()
-            if not (condition := best_condition(counts, thresholds, rule)):
+            if not (condition := best_condition(counts, thresholds, rule, max(1, support))):
                 break
             rule += (condition,)
         if not rule:
-            break
+            return rules
         starts = [both([c.in_bins() for c in rule[:k]]) for k in range(1, len(rule) + 1)]
         sums = pruning.agg(*(F.coalesce(F.sum(F.when(s, F.col(x))), F.lit(0)) for s in starts for x in ("bad", "good"))).first()
         scored = [(b / max(1, b + g), b, -k) for k, (b, g) in enumerate(zip(sums[::2], sums[1::2]))]
         share, covered, k = max((x for x in scored if x[0] >= precision), key=lambda x: x[1:], default=(0, 0, 0))
         if share < precision or covered < support:
-            break
+            growing = growing.where(~both([c.in_bins() for c in rule]))
+            continue
         rule = rule[:1 - k]
         rules.append(rule)
         covered_cells = both([c.in_bins() for c in rule])
         growing, pruning = growing.where(~covered_cells), pruning.where(~covered_cells)
-    return rules
