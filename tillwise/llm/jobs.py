@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import chat, decontaminate, packing, quality_rules, quality_votes, records, secrets, simhash, toxicity, urls
+from tillwise.llm import chat, decontaminate, packing, quality_rules, quality_votes, records, repeats, secrets, simhash, spelling, toxicity, tries, urls
 from tillwise.llm.labels import labelled_sample, remainder
 from tillwise.llm.text import keyed_text
 from tillwise.llm.tokens import read_vocabulary
@@ -147,3 +147,22 @@ def token_records(spark: SparkSession, base_dir: str, vocabulary_path: str | Non
         F.crc32("ids").alias("ids_crc32"))
     return found.join(F.broadcast(records.starts(spark, path)), "shard").select(
         "doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document an earlier one has in passages of 50 words or more, and a digest of the others."""
+    docs = table(spark, base_dir, "documents")
+    left = repeats.without_repeats(docs, repeats.repeated_spans(docs, fresh_folder(spark, "repeats"), 50))
+    return left.select("row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Words that occur three times or more, the more frequent spelling next to each, and the word it leads to."""
+    return spelling.variants(spelling.word_counts(docs, letters=5, least=3), fresh_folder(docs.sparkSession, "spelling"))
+
+
+def conversation_prefixes(talks: DataFrame) -> DataFrame:
+    """The prefix tree of conversations, with the tokens that shared beginnings save; a word counts as one."""
+    return tries.prefix_tree(talks, fresh_folder(talks.sparkSession, "prefix-tree")).select(
+        "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_words").alias("saved_tokens"), "ends_sha256")
