@@ -172,7 +172,7 @@ def repeated_spans(docs: DataFrame, folder: str, window: int = 50, id_col: str =
     walks = shared.groupBy(KEY).agg(F.max("n_words").alias("n_words"), F.sort_array(F.collect_set(
         F.struct("start", "run", "first"))).alias("runs"))
     spans = stored(compact(walks, window), "spans")
-    shown, unclear = spans.where("run is null").drop("run"), spans.where("run is not null").select("run").distinct()
+    shown, unclear = spans.where("run is null").drop("run"), stored(spans.where("run is not null").select("run").distinct(), "unclear-runs")
     places = shared.join(unclear, "run").select(*KEY, F.col("start").alias("at")).unionByName(shown, allowMissingColumns=True).groupBy(KEY).agg(
         F.collect_set("at").alias("runs"), F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")).where(F.size("runs") > 0)
     windows = stored(open_windows(texts.join(places, KEY), window), "windows")
