@@ -13,7 +13,7 @@ import duckdb
 import tillwise
 
 PACKAGE_DIR = os.path.dirname(tillwise.__file__)
-TABLES = ["sell_out_lines", "member_registry", "store_directory", "product_catalog", "promotion_master"]
+TABLES = ["sell_out_lines", "member_registry", "store_directory", "product_catalog", "promotion_master", "online_purchases", "partner_redemptions"]
 
 
 def reference_sql() -> dict[str, str]:

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.config import BASE, CURRENT
-from tillwise.operators import abuse, approx, cohorts, enrich, insights, kpis, marts, members, models, quality
+from tillwise.operators import abuse, approx, baskets, cohorts, effects, enrich, insights, kpis, marts, members, models, partners, quality, reach
 from tillwise.plans import merges, refresh
 from tillwise.session import input_scope, subdir
 from tillwise.sources import sinks, validate
+from tillwise.sources.store import run_id
 from tillwise.sources.tables import read_registry, read_sales, read_table, table_path
 
 
@@ -307,8 +308,49 @@ def birthday_voucher_policy_check(spark: SparkSession, base_dir: str) -> DataFra
     return members.birthday_voucher_policy_check(_sales(spark, base_dir), _current_members(spark, base_dir))
 
 
+# Baskets, voucher effects and partner shops.
+
+def brand_bundles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return baskets.brand_bundles(_sales(spark, base_dir))
+
+
+def brand_journeys(spark: SparkSession, base_dir: str) -> DataFrame:
+    return baskets.brand_journeys(_table(spark, base_dir, "online_purchases"))
+
+
+def voucher_account_rings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return partners.voucher_account_rings(_table(spark, base_dir, "partner_redemptions"))
+
+
+def partner_voucher_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return partners.partner_voucher_validation(_table(spark, base_dir, "partner_redemptions"), read_registry(spark, base_dir))
+
+
+def voucher_retention_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    return effects.voucher_retention_effect(_sales(spark, base_dir), BASE, CURRENT)
+
+
+def brand_price_volume_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    return effects.brand_price_volume_bridge(_sales(spark, base_dir), _table(spark, base_dir, "product_catalog"), BASE, CURRENT)
+
+
+def return_time_after_discount(spark: SparkSession, base_dir: str) -> DataFrame:
+    return effects.return_time_after_discount(_table(spark, base_dir, "online_purchases"))
+
+
+def kpi_yoy_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return effects.kpi_yoy_intervals(_sales(spark, base_dir), BASE, CURRENT)
+
+
 # Approximate counts.
 
+def customer_reach_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Summarise the sales by day, then answer every period from the summaries."""
+    folder = subdir(spark, "reach", input_scope(base_dir), run_id())
+    reach.add_sales(_sales(spark, base_dir), folder)
+    return reach.customer_reach_by_period(spark, folder)
+
+
 def approx_distinct_customers_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.approx_distinct_customers_by_segment(_sales(spark, base_dir))
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.session import shared_dir
+from tillwise.session import shared_dir, subdir
 
 MANIFEST_DIR = "_manifests"
 
@@ -71,6 +71,14 @@ def run_id() -> str:
     return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows from a new table in shared storage, so that later steps and lost
+    executors don't compute them again. Joins with it can split a hot key."""
+    path = subdir(df.sparkSession, "steps", f"{name}-{run_id()}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class TableStore:
     """Versioned tables under ``root`` with atomically published manifests."""
 

@@ -64,12 +64,36 @@ PROMOTION_MASTER = T.StructType([
     T.StructField("discount_pct", T.DoubleType()),
 ])
 
+ONLINE_PURCHASES = T.StructType([
+    T.StructField("member_number", T.StringType()),
+    T.StructField("purchased_on", T.DateType()),
+    T.StructField("brand", T.StringType()),
+    T.StructField("quantity", T.LongType()),
+    T.StructField("list_amount", T.DecimalType(18, 2)),
+    T.StructField("discount_amount", T.DecimalType(18, 2)),
+])
+
+PARTNER_REDEMPTIONS = T.StructType([
+    T.StructField("redemption_id", T.StringType()),
+    T.StructField("redeemed_at", T.TimestampType()),
+    T.StructField("member_number", T.StringType()),
+    T.StructField("promotion_name", T.StringType()),
+    T.StructField("shop_code", T.StringType()),
+    T.StructField("clerk_id", T.StringType()),
+    T.StructField("device_id", T.StringType()),
+    T.StructField("list_amount", T.DecimalType(18, 2)),
+    T.StructField("discount_amount", T.DecimalType(18, 2)),
+    T.StructField("reversed_on", T.DateType()),
+])
+
 SCHEMAS = {
     "sell_out_lines": SELL_OUT_LINES,
     "member_registry": MEMBER_REGISTRY,
     "store_directory": STORE_DIRECTORY,
     "product_catalog": PRODUCT_CATALOG,
     "promotion_master": PROMOTION_MASTER,
+    "online_purchases": ONLINE_PURCHASES,
+    "partner_redemptions": PARTNER_REDEMPTIONS,
 }
 
 SALES_COLUMNS = [f.name for f in SELL_OUT_LINES.fields]
