@@ -5,10 +5,10 @@ and a task's memory is bounded by one window. Whole sequences are cut off long
 documents; the rest is a multiset of lengths below the capacity. For the longest
 piece left, a subset-sum over bitsets finds the lengths that fill the sequence
 closest to its capacity, and backtracking gives how many of each length to take.
-The pattern is used as often as the counts allow. Sequences that would stay
-noticeably short wait for the next window. What is left when a task ends is laid
-end to end and cut at the capacity, the last part at powers of two, which need no
-padding.
+The pattern is used as often as the counts allow. If even the best one leaves a
+noticeable gap, a further piece is cut to fill it, and the rest of that piece stays in
+the multiset. Less than one sequence is left over for the next window. What is left
+when a task ends is cut at powers of two, which need no padding.
 """
 
 from __future__ import annotations
@@ -50,24 +50,33 @@ def closest_fill(counts: dict[int, int], room: int) -> dict[int, int]:
     return used
 
 
-def patterns(counts: dict[int, int], capacity: int, slack: int) -> Iterator[tuple[Counter, int]]:
-    """Fill patterns and their repeats; lengths that only fit loosely are left out."""
-    counts = {n: c for n, c in counts.items() if c}
+def patterns(counts: dict[int, int], capacity: int, slack: int) -> Iterator[tuple[Counter, int, int, int]]:
+    """(lengths, times, cut, gap): fill patterns, how often to use each, and what to cut.
+
+    If no lengths fill a sequence to within ``slack``, a piece of length ``cut`` gives its
+    first ``gap`` tokens to it, and the rest of it stays. What is left in the end is
+    less than a sequence.
+    """
+    counts = Counter({n: c for n, c in counts.items() if c})
     while counts:
         longest = max(counts)
-        counts[longest] -= 1
-        used = closest_fill({n: c for n, c in counts.items() if c}, capacity - longest)
-        counts[longest] += 1
+        used = closest_fill(counts - Counter([longest]), capacity - longest)
         used[longest] += 1
-        if capacity - sum(n * c for n, c in used.items()) > slack:
-            del counts[longest]
-            continue
-        times = min(counts[n] // c for n, c in used.items())
-        for n, c in used.items():
+        gap, cut = capacity - sum(n * c for n, c in used.items()), 0
+        need = Counter(used)
+        if gap > slack:
+            # Whatever is left is longer than the gap, or it would be part of the fill.
+            cut = max(counts - used, default=0)
+            if not cut:
+                return
+            need[cut] += 1
+        times = min(counts[n] // c for n, c in need.items())
+        for n, c in need.items():
             counts[n] -= c * times
-            if not counts[n]:
-                del counts[n]
-        yield used, times
+        if cut:
+            counts[cut - gap] += times
+        counts = +counts
+        yield used, times, cut, gap
 
 
 class Packer:
@@ -96,12 +105,17 @@ class Packer:
                 self.waiting[len(piece[3]) // 4].append(piece)
 
     def pack(self) -> None:
-        for used, times in patterns({n: len(p) for n, p in self.waiting.items()}, self.capacity, self.slack):
+        for used, times, cut, gap in patterns({n: len(p) for n, p in self.waiting.items()}, self.capacity, self.slack):
             for _ in range(times):
-                self.emit([self.waiting[n].pop() for n, c in used.items() for _ in range(c)])
+                row = [self.waiting[n].pop() for n, c in used.items() for _ in range(c)]
+                if cut:
+                    doc_id, start, doc_tokens, ids = self.waiting[cut].pop()
+                    row.append((doc_id, start, doc_tokens, ids[:gap * 4]))
+                    self.waiting[cut - gap].append((doc_id, start + gap, doc_tokens, ids[gap * 4:]))
+                self.emit(row)
 
     def finish(self) -> None:
-        """Lay the rest end to end; sequences are full or a power of two long."""
+        """Lay the rest, less than a sequence, end to end and cut it at powers of two."""
         left = sum(n * len(p) for n, p in self.waiting.items())
         row, room = [], 0
         for piece in (p for n in sorted(self.waiting, reverse=True) for p in self.waiting[n]):
