@@ -2,10 +2,11 @@
 
 Three regular expressions find the known forms. Beside them, a small lexer reads
 source code and configuration: at each assignment sign it takes the name before and
-the expression behind, which is a chain of quoted or bare literals and names. Names
-stand for the literals that were assigned to them earlier in the text, so a literal
-collects all names that it reaches. It is a secret if these names are sensitive and
-its characters look random.
+the expression behind. That is made of literals, bare or in any usual quotes, and of
+names, which stand for what was assigned to them earlier in the text. Literals joined
+by a plus sign or by standing side by side are one value; alternatives and a call's
+arguments are values of their own. A value is a secret if it reaches a sensitive name
+and its characters look random, and then all literals that it is made of are.
 """
 
 from __future__ import annotations
@@ -31,9 +32,18 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "literal")
 
 #: Starts at whole runs of name characters and never gives back any, so a long run is read once.
-ASSIGNMENT = re.compile(r"""(?<![\w$.-])([\w$.-]++)["'\]]{0,2}[\x20\t]*+(?::=|=>|=(?!=)|:(?![:/]))""")
+ASSIGNMENT = re.compile(r"""(?<![\w$.-])([\w$.-]++)["'\]]{0,2}[\x20\t]*+(?::[\x20\t]*+(?i:&?str|string|bytes)[\x20\t]*+=(?!=)|:=|=>|=(?!=)|:(?![:/]))""")
 NAME = re.compile(r"[A-Za-z_$].*")
-TERM = re.compile(r"""[\x20\t]*+(?:"([^"\n]*+)"|'([^'\n]*+)'|([\w$./+~-]++=*+))[\x20\t]*+(\+?)""")
+#: Brackets and calls, a literal or name, and closing brackets. On a line of its own, a value needs quotes.
+TERM = re.compile(r"""(?x)
+    [\x20\t]*+ (?:\\?\r?\n\s*+(?=\w{0,2}["'`(]))?+ (?P<open>(?:[\w$.]*+[(\[]\s*+)*+)
+    (?: \w{0,2}? (?: \"""(?P<long>(?:[^"\\]|\\[\s\S]|"(?!""))*+)\""" | '''(?P<long_single>(?:[^'\\]|\\[\s\S]|'(?!''))*+)'''
+        | "(?P<double>(?:[^"\\\n]|\\[\s\S])*+)" | '(?P<single>(?:[^'\\\n]|\\[\s\S])*+)' | `(?P<tick>(?:[^`\\]|\\[\s\S])*+)` )
+      | (?P<bare>[\w$./+~-]++=*+) )
+    (?P<close>(?:\s*+[)\]])*+)""")
+LITERALS = ("long", "long_single", "double", "single", "tick", "bare")
+#: What joins the next term to a value, or begins another value.
+LINK = re.compile(r"""[\x20\t]*+(?:(?P<join>\+|\.(?=\s)|\\?\s*+(?=\w{0,2}["'`]))|(?P<next>,|\|\||\?\?|or\b))\s*+""")
 NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 #: How much each part of a name says about what it holds.
 SENSITIVE = {
@@ -41,7 +51,9 @@ SENSITIVE = {
     "credentials": 3, "apikey": 3, "key": 1, "auth": 1, "api": 1, "private": 1, "access": 1, "bearer": 2,
     "signature": 1, "salt": 1,
 }
-HARMLESS = re.compile(r"(?i)\A(?:[x*.-]+|.*(?:example|changeme|placeholder|your[_-]|dummy).*)\Z")
+#: Words and gaps for other values that examples are filled with; only the rest of a literal can be random.
+FILLING = re.compile(r"(?i)example|changeme|placeholder|dummy|your|password|secret|token|key|\$?\{+[^{}\n]*\}+|<[^<>\n]*>")
+MASK = frozenset("xX*.-_")
 ENOUGH = 3.0
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
@@ -66,45 +78,72 @@ def sensitivity(name: str) -> int:
     return sum(SENSITIVE.get(part.lower(), 0) for part in set(NAME_PARTS.findall(name)))
 
 
-def randomness(value: str) -> float:
-    """0 to 2: bits a character, and whether letters mix with digits."""
-    if len(value) < 8 or HARMLESS.match(value) or " " in value:
-        return -9.0
-    bits = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
-    mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-    return min(1.0, bits / 4) + mixed
-
+def randomness(chars: Counter, in_call: bool = False) -> float:
+    """0 to 2 for how often a value's characters occur: bits a character, and whether letters mix with digits.
 
-def assigned_literals(text: str) -> Iterator[tuple[int, int, int]]:
-    """(start, end, sensitivity) of assigned literals, by the most sensitive name that they reach.
+    In a call, text without digits is the name of a setting.
+    """
+    n, mixed = chars.total(), any(map(str.isdigit, chars)) and any(map(str.isalpha, chars))
+    if n < 8 or MASK.issuperset(chars) or any(map(str.isspace, chars)) or in_call and not mixed:
+        return -9.0
+    return min(1.0, sum(k / n * math.log2(n / k) for k in chars.values()) / 4) + mixed
+
+
+class Value(NamedTuple):
+    """One value of an expression: its literals' places, the assignments it uses, and its characters."""
+
+    literals: list[tuple[int, int]]
+    used: list[int]
+    chars: Counter
+    in_call: bool
+
+
+def values(text: str, at: int, latest: dict[str, int], known: list[list[Value]]) -> list[Value]:
+    """The values of the expression at ``at``; ``latest`` tells which assignment a name stands for."""
+    found, depth, fresh = [], 0, True
+    while term := TERM.match(text, at):
+        depth += term["open"].count("(")
+        if fresh:
+            found.append(Value([], [], Counter(), "(" in term["open"].lstrip("( \t\n") or bool(found) and depth > 0))
+        if term["bare"] in latest:
+            found[-1].used.append(latest[term["bare"]])
+            for value in known[latest[term["bare"]]][:1]:
+                found[-1].chars.update(value.chars)
+        else:
+            found[-1].literals.append(term.span(next(k for k in LITERALS if term[k] is not None)))
+        depth, link = depth - term["close"].count(")"), LINK.match(text, term.end())
+        if not link or link["next"] == "," and depth <= 0:
+            break
+        at, fresh = link.end(), link["join"] is None
+    for value in found:
+        value.chars.update(FILLING.sub("", "".join(text[a:b] for a, b in value.literals)))
+    return found
+
+
+def assigned_secrets(text: str) -> Iterator[tuple[int, int]]:
+    """Places of literals that make up a random value of a sensitive name.
 
     An expression can only use names assigned before it. So going back from the last
-    assignment, each hands its sensitivity to those it uses, however long the chain.
+    assignment, each hands its sensitivity to those it uses, however long the chain,
+    and what a secret is made of is secret too.
     """
     latest: dict[str, int] = {}
     weights: list[int] = []
-    expressions: list[tuple[list[tuple[int, int]], list[int]]] = []
+    expressions: list[list[Value]] = []
     for found in ASSIGNMENT.finditer(text):
-        if not (name := NAME.search(found[1])):
-            continue
-        at, literals, used = found.end(), [], []
-        while term := TERM.match(text, at):
-            which = next(k for k in (1, 2, 3) if term[k] is not None)
-            if which == 3 and term[3] in latest:
-                used.append(latest[term[3]])
-            else:
-                literals.append(term.span(which))
-            at = term.end()
-            if not term[4]:
-                break
-        latest[name[0]] = len(weights)
-        weights.append(sensitivity(name[0]))
-        expressions.append((literals, used))
+        if name := NAME.search(found[1]):
+            expressions.append(values(text, found.end(), latest, expressions))
+            weights.append(sensitivity(name[0]))
+            latest[name[0]] = len(weights) - 1
+    secret = [False] * len(weights)
     while expressions:
-        (literals, used), weight = expressions.pop(), weights.pop()
-        for k in used:
-            weights[k] = max(weights[k], weight)
-        yield from ((start, end, weight) for start, end in literals)
+        weight, part = weights.pop(), secret.pop()
+        for value in expressions.pop():
+            hit = part or weight > 0 and weight + randomness(value.chars, value.in_call) >= ENOUGH
+            for k in value.used:
+                weights[k], secret[k] = max(weights[k], weight), secret[k] or hit
+            if hit:
+                yield from (place for place in value.literals if place[0] < place[1])
 
 
 def secrets(text: str | None) -> list[Span]:
@@ -112,8 +151,7 @@ def secrets(text: str | None) -> list[Span]:
     text = text or ""
     found = known_forms(text)
     starts, reach = [s.start for s in found], [0, *accumulate((s.end for s in found), max)]
-    more = {Span(start, 3, end) for start, end, weight in assigned_literals(text)
-            if weight and weight + randomness(text[start:end]) >= ENOUGH and reach[bisect_left(starts, end)] <= start}
+    more = {Span(start, 3, end) for start, end in assigned_secrets(text) if reach[bisect_left(starts, end)] < end}
     return sorted(found + list(more))
 
 
