@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,35 +42,40 @@ def measures() -> dict[str, Column]:
 def statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Each input row as a struct ``row``, with the counts of its whole text.
 
-    A null text counts as empty. Three-word windows are compared by hashes that
-    are packed with their positions into one long, so that sorting brings equal
-    windows together; the hash keeps 64 bits less those that a position needs.
+    A null text counts as empty, and repeated rows are counted each on their own.
+    Three-word windows are compared by hashes. Sorting brings equal windows together; for
+    that, as much of a hash as there is room for is packed with the position into one
+    long, and neighbours that agree there are compared by their whole hashes.
     """
     text = F.coalesce(col(text_col).cast("string"), F.lit(""))
     worded = docs.select(whole_row(docs), text.alias("text"),
                          F.array_remove(F.split(text, WORD_BREAK), "").alias("words"))
     n, bits = F.size("words"), F.length(F.bin(F.size("words")))
 
+    def hashed(i: Column) -> Column:
+        return F.xxhash64(*(F.get("words", i + k) for k in range(3)))
+
     def packed(i: Column) -> Column:
-        window = F.xxhash64(*(F.get("words", i + k) for k in range(3)))
-        return F.call_function("shiftleft", window, bits).bitwiseOR(i.cast("long"))
+        return F.call_function("shiftleft", hashed(i), bits).bitwiseOR(i.cast("long"))
 
     windows = F.when(n >= 3, F.transform(F.sequence(F.lit(0), n - 3), packed)).otherwise(F.array().cast("array<bigint>"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     counted = worded.select(
-        "row", bits.alias("bits"), F.sort_array(windows).alias("windows"), n.cast("long").alias("n_words"),
+        "row", "words", bits.alias("bits"), F.sort_array(windows).alias("windows"), n.cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         lines.alias("lines"),
         F.size(F.array_distinct("words")).cast("long").alias("n_distinct_words"),
         F.regexp_count("text", F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"))
 
+    at = lambda x: x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bits")) - 1).cast("int")
+
     def same(a: Column, b: Column) -> Column:
-        return F.call_function("shiftrightunsigned", a.bitwiseXOR(b), F.col("bits")) == 0
+        return (F.call_function("shiftrightunsigned", a.bitwiseXOR(b), F.col("bits")) == 0) & (hashed(at(a)) == hashed(at(b)))
 
-    repeated = F.filter("windows", lambda x, i: same(x, F.get("windows", i - 1)) | same(x, F.get("windows", i + 1)))
-    place = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bits")) - 1
-    covered = F.flatten(F.transform(repeated, lambda x: F.sequence(x.bitwiseAND(place), x.bitwiseAND(place) + 2)))
+    # The second neighbours count too, should another window with the same bits lie between.
+    repeated = F.filter("windows", lambda x, i: reduce(Column.__or__, (same(x, F.get("windows", i + k)) for k in (-1, 1, -2, 2))))
+    covered = F.flatten(F.transform(repeated, lambda x: F.sequence(at(x), at(x) + 2)))
     # As a generated row: a filter on a statistic then waits for it, where Spark would
     # otherwise move the filter down and compute the statistic again inside it.
     return counted.select(F.inline(F.array(F.struct(
