@@ -17,7 +17,7 @@ import math
 import re
 import unicodedata
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
 from zlib import crc32
@@ -36,16 +36,20 @@ LOOKALIKES = str.maketrans(
     "​‌‍⁠﻿­")
 SIGNS = {"@": "a", "$": "s", "!": "i", "|": "i"}
 SIGN_IN_WORD = re.compile(r"(?<=\w)[@$!|](?=\w)")
+ACCENTS = re.compile("[\u0300-\u036F]+")
 BETWEEN_WORDS = re.compile(r"[\W_]+")
 SHORTEST, LONGEST = 4, 12
+WORDS_AT_ONCE = 30_000
 SCORES = pa.schema([("doc_id", pa.int64()), ("weight", pa.float64()), ("words", pa.int64())])
 
 
 def fold(text: str | None) -> str:
     """The text's words in plain small letters, with one space around each."""
-    text = (text or "").lower()
+    text = text or ""
     if not text.isascii():
-        text = unicodedata.normalize("NFKC", text)
+        # First apart from their accents and out of styled alphabets, then into small letters.
+        text = ACCENTS.sub("", unicodedata.normalize("NFKD", text))
+    text = text.lower()
     text = SIGN_IN_WORD.sub(lambda m: SIGNS[m[0]], text.translate(LOOKALIKES))
     return " " + BETWEEN_WORDS.sub(" ", text).strip() + " "
 
@@ -117,45 +121,57 @@ def toxicity(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", text_col
     return weigh(keyed_text(docs, id_col, text_col), lexicon).select("doc_id", (x / (x + lexicon.even)).alias("score"))
 
 
-def tallies(sample: DataFrame, of_text: Callable[[str], set[str]], least: int) -> DataFrame:
-    """(entry, toxic, clean): numbers of texts for which ``of_text`` names the entry."""
+def tallies(sample: DataFrame, of_text: Callable[[str], Iterable[set[str]]], least: int) -> DataFrame:
+    """(entry, toxic, clean): numbers of texts for which ``of_text`` names the entry.
+
+    ``of_text`` gives its entries in sets without a common one, so that those of a long
+    text can be passed on in parts.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("entry", pa.string()), ("toxic", pa.int64()), ("clean", pa.int64())])
         seen = (Counter(), Counter())
+        as_batch = lambda: batch_of([(e, seen[1][e], seen[0][e]) for e in seen[0].keys() | seen[1].keys()], schema)
         for batch in slices(batches):
             for text, label in zip(batch.column("text"), batch.column("label").to_pylist()):
-                seen[label == 1].update(of_text(fold(text.as_py())))
-            if len(seen[0]) + len(seen[1]) > 300_000:
-                yield batch_of([(e, seen[1][e], seen[0][e]) for e in seen[0].keys() | seen[1].keys()], schema)
-                seen = (Counter(), Counter())
-        yield batch_of([(e, seen[1][e], seen[0][e]) for e in seen[0].keys() | seen[1].keys()], schema)
+                for entries in of_text(fold(text.as_py())):
+                    seen[label == 1].update(entries)
+                    if len(seen[0]) + len(seen[1]) > 300_000:
+                        yield as_batch()
+                        seen = (Counter(), Counter())
+        yield as_batch()
 
     return sample.select("text", "label").mapInArrow(run, "entry string, toxic long, clean long").groupBy("entry").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where(F.greatest("toxic", "clean") >= least)
 
 
-def beginnings(folded: str) -> set[str]:
-    return {word[:k] for word in set(folded.split()) for k in range(min(SHORTEST, len(word)), min(LONGEST, len(word)) + 1)}
+def beginnings(folded: str) -> Iterator[set[str]]:
+    """Beginnings of the text's words; words that begin alike are in one set."""
+    groups, words = defaultdict(list), set(folded.split())
+    parts = 1 + len(words) // WORDS_AT_ONCE
+    for word in words:
+        groups[parts > 1 and crc32(word[:SHORTEST].encode()) % parts].append(word)
+    for group in groups.values():
+        yield {word[:k] for word in group for k in range(min(SHORTEST, len(word)), min(LONGEST, len(word)) + 1)}
 
 
-def neighbours(entries: frozenset[str]) -> Callable[[str], set[str]]:
+def neighbours(entries: frozenset[str]) -> Callable[[str], Iterable[set[str]]]:
     """Entries of a text, each with a checksum of the words beside it."""
-    def of_text(folded: str) -> set[str]:
+    def of_text(folded: str) -> list[set[str]]:
         words = folded.split()
-        return {f"{start} {crc32(' '.join(words[max(0, i - 1):i] + words[i + 1:i + 2]).encode())}"
+        return [{f"{start} {crc32(' '.join(words[max(0, i - 1):i] + words[i + 1:i + 2]).encode())}"
                 for i, word in enumerate(words)
-                for k in range(min(SHORTEST, len(word)), min(LONGEST, len(word)) + 1) if (start := word[:k]) in entries}
+                for k in range(min(SHORTEST, len(word)), min(LONGEST, len(word)) + 1) if (start := word[:k]) in entries}]
     return of_text
 
 
-def phrases(lexicon: Lexicon) -> Callable[[str], set[str]]:
+def phrases(lexicon: Lexicon) -> Callable[[str], Iterable[set[str]]]:
     """Two-word phrases around the lexicon's entries."""
-    def of_text(folded: str) -> set[str]:
+    def of_text(folded: str) -> list[set[str]]:
         found = set()
         for at in lexicon.hits(folded):
             before, after = folded[max(0, at - 80):at].split()[-1:], folded[at:at + 160].split()[:2]
             found |= {" ".join(after), " ".join(before + after[:1])}
-        return {p for p in found if " " in p}
+        return [{p for p in found if " " in p}]
     return of_text
 
 
