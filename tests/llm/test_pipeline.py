@@ -25,3 +25,28 @@ def test_each_stage_takes_effect(spark, scratch_dir):
     assert "abcdefabcdef1" in left[2][102] and "abcdefabcdef1" not in left[3][102]
     packed = corpus_pipeline.run(spark, scratch_dir)
     assert {r["doc_id"] for r in packed.select("doc_id").distinct().collect()} == set(left[3])
+
+
+def test_odd_documents_and_clashing_columns(spark, scratch_dir):
+    """Extra columns named like those that operators use, and texts that are null, empty, long or repeated."""
+    good = texts(6, 37)
+    rows = [*enumerate(good), (10, None), (11, ""), (12, "long " + " ".join(f"w{k}" for k in range(200_000))), (0, good[0]), (None, good[1] + " x")]
+    extra = ["other", "held", "row", "gone", "words", "label", "spans", "text.2"]
+    schema = "doc_id long, text string, n_chars long, " + ", ".join(f"`{c}` string" for c in extra)
+    docs = spark.createDataFrame([(k, t, len(t or ""), *extra) for k, t in rows], schema)
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([(1, texts(1, 99)[0])], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    spark.createDataFrame([(0, 1)], "doc_id long, quality long").write.parquet(f"{scratch_dir}/labels.parquet")
+    for k, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        docs = stage(spark, docs, scratch_dir)
+        assert docs.columns == ["doc_id", "text", "n_chars", *extra]
+        # Null and empty texts are too short; repeated rows and one without an id stay.
+        assert sorted(str(r["doc_id"]) for r in docs.collect()) == sorted(map(str, [0, 0, 1, 2, 3, 4, 5, 12, None]))
+    assert {r["doc_id"] for r in corpus_pipeline.run(spark, scratch_dir).collect()} == {0, 1, 2, 3, 4, 5, 12, None}
+
+
+def test_no_documents(spark, scratch_dir):
+    spark.createDataFrame([], "doc_id long, text string, n_chars long").write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id long, quality long").write.parquet(f"{scratch_dir}/labels.parquet")
+    assert corpus_pipeline.run(spark, scratch_dir).count() == 0

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.text import batch_of, col, keyed_text, slices, word_runs
+from tillwise.llm.text import batch_of, col, keyed_text, slices, without_ids, word_runs
 
 FACTOR, INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
 MATCHES = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("shared", pa.int64()), ("shingles", pa.int64())])
@@ -121,4 +121,4 @@ def contained_items(docs: DataFrame, items: DataFrame, size: int = 5, share: flo
 
 def without_items(docs: DataFrame, matches: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The rows of documents that contain no item; all columns stay."""
-    return docs.join(matches.select(F.col("doc_id").alias("held")).distinct(), col(id_col) == F.col("held"), "left_anti")
+    return without_ids(docs, matches.select("doc_id"), id_col)

@@ -118,7 +118,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                 if rows:
                     yield as_batch(rows)
 
-    return files.repartition("file").mapInArrow(run, READ)
+    # With a number of its own, each file keeps a task, however small the list of them is.
+    return files.repartition(max(1, files.count())).mapInArrow(run, READ)
 
 
 def as_batch(rows: list[tuple]) -> pa.RecordBatch:

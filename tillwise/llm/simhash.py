@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillwise.llm.components import connected_components
-from tillwise.llm.text import col, keyed_text, slices, word_runs
+from tillwise.llm.text import keyed_text, slices, without_ids, word_runs
 
 BITS = 64
 HASH = partial(xxh64_intdigest, seed=42)
@@ -109,5 +109,4 @@ def near_duplicates(prints: DataFrame, folder: str, distance: int = 2, blocks: i
 
 def one_of_each(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The rows whose id is the smallest of its group, or null; all columns stay."""
-    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("other")).distinct()
-    return docs.join(others, col(id_col) == F.col("other"), "left_anti")
+    return without_ids(docs, groups.where("doc_id <> component_id").select("doc_id"), id_col)

@@ -45,6 +45,12 @@ def whole_row(docs: DataFrame) -> Column:
     return F.struct(*map(col, docs.columns)).alias("row")
 
 
+def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows whose id is not among those of ``ids``, a table of one column; null ids and all columns stay."""
+    gone = ids.toDF("gone").distinct()
+    return docs.select(whole_row(docs)).join(gone, F.col("row")[id_col] == F.col("gone"), "left_anti").select("row.*")
+
+
 def word_runs(text: str | None, overlap: int) -> Iterator[list[bytes]]:
     """Words of a text, A-Z in lower case, in runs of about a megabyte.
 
