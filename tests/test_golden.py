@@ -17,7 +17,7 @@ import pytest
 
 from tests.sales_rows import B, S, W, sales_frame
 from tillwise.config import BASE, CURRENT
-from tillwise.operators import abuse, cohorts, kpis, marts
+from tillwise.operators import abuse, cohorts, insights, kpis, marts
 
 GOLDEN = [
     ("I01", "2022-12-05", "C1", "03/10/2021", "South", "Alpha", B, 100, 1),
@@ -195,3 +195,21 @@ def test_three_segment_rules_disagree(sales):
     by_number = seg(enrich.segment_by_member_number(sales))
     assert by_dim[("I13", "Beta")] == "Non-member" and by_number[("I13", "Beta")] == "Other"
     assert by_dim[("I15", "Alpha")] == "Old member" and by_line[("I15", "Alpha")] == "New member"
+
+
+def test_period_buyers(sales):
+    """Positive December lines only; a customer is flagged if any of them used the birthday voucher."""
+    rows = {r["customer_id"]: r["used_birthday"] for r in cohorts.period_buyers(sales, CURRENT).collect()}
+    assert rows == {"C1": 1, "C3": 0, "C4": 0, "C5": 0, "C6": 1, "C7": 0, "C8": 0, "C9": 1, "GUEST_I17": 0, "GUEST_I18": 1, None: 0}
+
+
+def test_new_member_cohort(sales):
+    """Each date in December counts for its customer once; C6 registered later, C8's text is no date."""
+    rows = {(r["customer_id"], r["registration_date"]) for r in cohorts.new_member_cohort(sales, CURRENT).collect()}
+    assert rows == {("C4", d("2023-12-01")), ("C5", d("2023-12-01")), ("C9", d("2023-12-15"))}
+
+
+def test_inactive_new_members(sales):
+    """C4 used the welcome voucher on its first day; C5 did later, C9 never, and only C5 bought again."""
+    rows = {tuple(r) for r in insights.inactive_new_member_list(sales, CURRENT).collect()}
+    assert rows == {("C5", d("2023-12-01"), True, True), ("C9", d("2023-12-15"), False, False)}

@@ -21,9 +21,9 @@ def _bag(df):
 
 
 def test_mart_refresh_is_repeatable(spark, sf0001, scratch_dir):
-    root = os.path.join(scratch_dir, "mart")
+    root = scratch_dir
     first = _bag(refresh.mart_refresh(spark, sf0001, root))
-    store = refresh.mart_store(spark, root)
+    store = refresh.mart_store(spark, sf0001, root)
     before = {n: _bag(store.read(n)) for n in refresh.MART_TABLES}
     second = _bag(refresh.mart_refresh(spark, sf0001, root))
     assert first == second and len(first) == 8
@@ -47,7 +47,14 @@ def test_dashboard_refresh_stores_thirteen_extracts(spark, sf0001, scratch_dir):
 def test_table_jobs_replace_their_stored_table(spark, sf0001):
     for name in refresh.MART_TABLES:
         returned = _bag(getattr(jobs, name)(spark, sf0001))
-        assert returned and returned == _bag(refresh.mart_store(spark).read(name))
+        assert returned and returned == _bag(refresh.mart_store(spark, sf0001).read(name))
+
+
+def test_marts_of_two_inputs_stay_apart(spark, sf0001, sf001):
+    jobs.mart_refresh(spark, sf0001)
+    before = _bag(refresh.mart_store(spark, sf0001).read("brand_performance"))
+    other = _bag(jobs.brand_performance(spark, sf001))
+    assert _bag(refresh.mart_store(spark, sf0001).read("brand_performance")) == before != other
 
 
 def test_a_crash_while_publishing_leaves_the_last_tables(spark, scratch_dir, monkeypatch):

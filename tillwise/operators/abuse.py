@@ -40,14 +40,16 @@ def invoice_redemptions(txns: DataFrame, period: Period = CURRENT) -> DataFrame:
             .agg(F.sum("revenue").alias("revenue")))
 
 
-def redemption_features(redemptions: DataFrame, dim: DataFrame) -> DataFrame:
+def redemption_features(redemptions: DataFrame, dim: DataFrame, hot: list | None = None) -> DataFrame:
     """Add ``is_member``, ``registration_date``, ``days_since_registration`` and
     ``usage_count`` (distinct invoices of the same customer and voucher within
     the input; 0 for lines that have neither a customer nor an invoice number).
 
     The usage counts are grouped distinct counts, one small map per customer, so
     a customer with very many invoices is never gathered into one task; they come
-    back with the customer's other attributes in one salted join.
+    back with the customer's other attributes in one salted join. ``hot`` names the
+    customers to spread; without it they are looked for in the redemptions, which
+    computes those once more.
     """
     lookup = dim.where(F.col("customer_id").isNotNull()).select(
         "customer_id", "is_member", "registration_date")
@@ -57,7 +59,7 @@ def redemption_features(redemptions: DataFrame, dim: DataFrame) -> DataFrame:
              .groupBy("customer_id")
              .agg(F.map_from_entries(F.collect_list(F.struct("promotion_name", "uses"))).alias("uses")))
     customers = usage.join(lookup, "customer_id", "left")
-    joined = skew_safe_join(redemptions, customers, "customer_id", "left")
+    joined = skew_safe_join(redemptions, customers, "customer_id", "left", hot=hot)
     return joined.select(
         *REDEMPTION_KEYS, "revenue", "is_member", "registration_date",
         F.datediff("order_date", "registration_date").alias("days_since_registration"),
@@ -90,6 +92,6 @@ def label_abuse(features: DataFrame, policy: VoucherPolicy = POLICY) -> DataFram
 
 
 def voucher_abuse(txns: DataFrame, dim: DataFrame, period: Period = CURRENT,
-                  policy: VoucherPolicy = POLICY) -> DataFrame:
-    """Invoices of the audited month that break a voucher rule."""
-    return label_abuse(redemption_features(invoice_redemptions(txns, period), dim), policy)
+                  policy: VoucherPolicy = POLICY, hot: list | None = None) -> DataFrame:
+    """Invoices of the audited month that break a voucher rule; ``hot`` as in ``redemption_features``."""
+    return label_abuse(redemption_features(invoice_redemptions(txns, period), dim, hot), policy)

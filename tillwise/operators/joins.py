@@ -28,6 +28,7 @@ HOT_SHARE = 0.01
 #: where it costs little, are counted whole.
 FRACTIONS = (0.001, 1.0)
 ENOUGH_ROWS = 20_000
+SMALL_BYTES = 32 << 20
 SAMPLE_SEED = 17
 REMEMBERED_PLANS = 256
 ROWS_PER_SALT = 1_000_000
@@ -55,7 +56,8 @@ def hot_keys(df: DataFrame, key: str, hot_share: float = HOT_SHARE) -> list:
 
 
 def _sample_hot_keys(df: DataFrame, key: str, hot_share: float) -> dict:
-    for fraction in FRACTIONS:
+    small = int(str(df.select(key)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < SMALL_BYTES
+    for fraction in FRACTIONS[-1:] if small else FRACTIONS:
         rows = df.select(key) if fraction == 1 else df.select(key).sample(False, fraction, SAMPLE_SEED)
         counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
         # The most frequent keys and the sample's size, from one job.

@@ -91,7 +91,9 @@ def segment_kpi_yoy(sales: DataFrame, base: Period = BASE, current: Period = CUR
         registrations = enrich.earliest_registration(sales)
     lines = (marts.segmented_lines(two_months, registrations)
              .select("dynamic_customer_type", _period_tag(base, current).alias("tag"),
-                     "customer_id", "invoice_number", "revenue"))
+                     "customer_id", "invoice_number", "revenue")
+             # Both distinct counts then see one row per invoice instead of its lines.
+             .groupBy("dynamic_customer_type", "tag", "customer_id", "invoice_number").agg(F.sum("revenue").alias("revenue")))
     per_tag = (lines.groupBy("dynamic_customer_type", "tag")
                .agg(F.countDistinct("customer_id").alias("customers"),
                     F.countDistinct("invoice_number").alias("orders"),

@@ -67,6 +67,13 @@ def monthly_performance(sales: DataFrame, policy: VoucherPolicy = POLICY,
                  F.countDistinct("invoice_number").alias("orders")))
 
 
+def voucher_lines(sales: DataFrame, policy: VoucherPolicy = POLICY) -> DataFrame:
+    """Every line that used either membership voucher, with its customer key, for
+    figures that don't depend on the membership status."""
+    lines = enrich.resolve_customers(sales.where(F.col("promotion_name").isin(*policy.names)))
+    return lines.select("order_date", "year", "month", "invoice_number", "line_no", "customer_id", "promotion_name", "revenue")
+
+
 def voucher_transactions(sales: DataFrame, policy: VoucherPolicy = POLICY,
                          registrations: DataFrame | None = None) -> DataFrame:
     """Every line that used either membership voucher, with its customer key and
@@ -77,8 +84,7 @@ def voucher_transactions(sales: DataFrame, policy: VoucherPolicy = POLICY,
     else:
         registrations = (registrations.where(F.col("customer_id").isNotNull())
                          .select("customer_id", "registration_date"))
-    vouchers = enrich.resolve_customers(sales.where(F.col("promotion_name").isin(*policy.names)))
-    return (enrich.attach_customer_registration(vouchers, registrations)
+    return (enrich.attach_customer_registration(voucher_lines(sales, policy), registrations)
             .select("order_date", "invoice_number", "customer_id", "promotion_name", "revenue",
                     C.segment("registration_date").alias("dynamic_customer_type")))
 

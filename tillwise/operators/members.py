@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwise.config import POLICY, VoucherPolicy
 from tillwise.functions import columns as C
-from tillwise.operators.joins import skew_safe_join
+from tillwise.operators.joins import hot_keys, skew_safe_join
 
 ATTRIBUTES = ["created_date", "birth_month", "home_store", "status"]
 MONEY = "decimal(28,2)"
@@ -77,9 +77,9 @@ def birthday_voucher_policy_check(sales: DataFrame, latest: DataFrame,
     """Birthday-voucher invoices that break the stated policy, with the first
     broken rule: a guest, not registered, birth month unknown, outside the birth
     month, or a second invoice in the same calendar year (all such invoices)."""
-    invoices = (sales.where((F.col("promotion_name") == F.lit(policy.birthday))
-                            & (F.col("revenue") > 0) & F.col("invoice_number").isNotNull())
-                .groupBy("customer_number", "invoice_number", "order_date")
+    lines = sales.where((F.col("promotion_name") == F.lit(policy.birthday))
+                        & (F.col("revenue") > 0) & F.col("invoice_number").isNotNull())
+    invoices = (lines.groupBy("customer_number", "invoice_number", "order_date")
                 .agg(F.sum("revenue").cast(MONEY).alias("revenue")))
     yearly = (invoices.where(F.col("customer_number").isNotNull())
               .groupBy("customer_number", F.year("order_date").alias("use_year"))
@@ -91,7 +91,8 @@ def birthday_voucher_policy_check(sales: DataFrame, latest: DataFrame,
                             F.lit(True).alias("registered"))
     members = yearly.join(members, "customer_number", "left")
     rows = (invoices.withColumn("use_year", F.year("order_date"))
-            .transform(lambda df: skew_safe_join(df, members, "customer_number", "left"))
+            .transform(lambda df: skew_safe_join(
+                df, members, "customer_number", "left", hot=hot_keys(lines, "customer_number")))
             .withColumn("uses_in_year", F.col("uses")[F.col("use_year")]))
     reason = (F.when(F.col("customer_number").isNull(), F.lit("Guest"))
               .when(F.col("registered").isNull(), F.lit("Not registered"))

@@ -64,8 +64,7 @@ def _assign(df: DataFrame, centers: list[list[float]], zcols: list[str]) -> Data
     return df.withColumn("cluster", best.cast("int"))
 
 
-def rfm_kmeans_segments(sales: DataFrame, year: int = CURRENT.year, k: int = 4, seed: int = 7,
-                        max_refinements: int = 50) -> DataFrame:
+def rfm_kmeans_segments(sales: DataFrame, year: int = CURRENT.year, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster members by standardized recency, frequency and spend into k
     segments. Spark ML k-means gives the start; Lloyd refinement on the
     DataFrame then runs until every member sits with its nearest centroid,
@@ -84,7 +83,7 @@ def rfm_kmeans_segments(sales: DataFrame, year: int = CURRENT.year, k: int = 4,
     while len(centers) < k_eff:
         centers.append(centers[-1])
     assigned = _assign(feats, centers, zcols)
-    for _ in range(max_refinements):
+    while True:
         stats = {r["cluster"]: r for r in assigned.groupBy("cluster")
                  .agg(*[F.avg(z).alias(z) for z in zcols], F.count(F.lit(1)).alias("n")).collect()}
         new_centers = []
@@ -161,7 +160,8 @@ def churn_propensity(sales: DataFrame, base: Period = BASE, current: Period = CU
                 .withColumn("label", F.when(F.col("returned").isNull(), F.lit(1.0)).otherwise(F.lit(0.0))))
     vec = VectorAssembler(inputCols=inputs, outputCol="features").transform(labelled)
     if vec.select("label").distinct().count() < 2:
-        return labelled.select("customer_number", F.col("label").alias("churn_score"))
+        # Nothing to learn from, and what happened to a member must not be its score.
+        return labelled.select("customer_number", F.lit(0.5).alias("churn_score"))
     model = LogisticRegression(featuresCol="features", labelCol="label", standardization=True,
                                regParam=0.01, maxIter=100).fit(vec)
     scored = model.transform(vec)

@@ -3,6 +3,8 @@ dates, a column profile, repeated loads and late arrival."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,39 +31,32 @@ def registration_date_conflicts(sales: DataFrame) -> DataFrame:
 def data_quality_profile(sales: DataFrame) -> DataFrame:
     """Rows, NULLs, distinct values and unreadable values for every column.
 
-    The table is unpivoted to (column, value) pairs and counted per pair, so
-    each column's distinct count is a grouped count with map-side combining. An
+    One aggregate counts rows and NULLs. Distinct values are found column by column in
+    their own types, so each scan reads one column and shuffles only its values. An
     empty table has a row of zeros for every column.
-    Values are compared as their exact text form.
     """
     od = F.col("order_date")
     period_mismatch = (F.col("year").isNotNull() & F.col("month").isNotNull()
                        & ((F.col("year") != F.year(od)) | (F.col("month") != F.month(od))))
     checks = {"created_date": C.unreadable_registration("created_date"), "year": period_mismatch}
-    cells = F.array(*[
-        F.struct(F.lit(name).alias("column_name"),
-                 F.col(name).cast("string").alias("value"),
-                 F.coalesce(checks.get(name, F.lit(False)), F.lit(False)).alias("bad"))
-        for name in SALES_COLUMNS])
-    pairs = (sales.select(F.explode(cells).alias("c")).select("c.*")
-             .groupBy("column_name", "value")
-             .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("bad"), F.lit(1))).alias("bad")))
-    profile = (pairs.groupBy("column_name")
-               .agg(F.sum("n").cast("long").alias("rows"),
-                    F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long")
-                    .alias("nulls"),
-                    F.count("value").alias("distinct_values"),
-                    F.sum("bad").cast("long").alias("unreadable")))
-    names = sales.sparkSession.createDataFrame([(name,) for name in SALES_COLUMNS], "column_name string")
-    return names.join(profile, "column_name", "left").select(
-        "column_name", *(F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in profile.columns[1:]))
+    row = lambda name: F.struct(F.lit(name).alias("column_name"), F.count("*").alias("rows"), F.count_if(F.col(name).isNull()).alias("nulls"),
+                                F.count_if(checks.get(name, F.lit(False))).alias("unreadable"))
+    counts = sales.agg(F.array(*map(row, SALES_COLUMNS)).alias("rows")).select(F.inline("rows"))
+    distinct = reduce(DataFrame.union, (sales.select(name).distinct().agg(F.lit(name).alias("column_name"), F.count(name).alias("distinct_values"))
+                                        for name in SALES_COLUMNS))
+    return counts.join(distinct, "column_name").select("column_name", "rows", "nulls", "distinct_values", "unreadable")
 
 
 def exact_duplicate_lines(sales: DataFrame) -> DataFrame:
     """Groups of lines equal in every column but the load time (NULLs equal),
-    with more than one row: copies, distinct loads and first and last load."""
+    with more than one row: copies, distinct loads and first and last load.
+
+    Only hashes of the lines are counted at first; whole lines are compared where one
+    occurs more than once."""
     keys = [c for c in SALES_COLUMNS if c != "loaded_at"]
-    return (sales.groupBy(*keys)
+    hashed = sales.withColumn("line_hash", F.xxhash64(*keys))
+    repeated = hashed.groupBy("line_hash").count().where("count > 1")
+    return (hashed.join(repeated, "line_hash", "left_semi").groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.countDistinct("loaded_at").alias("loads"),
                  F.min("loaded_at").alias("first_loaded_at"),

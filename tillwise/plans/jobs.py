@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.config import BASE, CURRENT
 from tillwise.operators import abuse, approx, baskets, cohorts, effects, enrich, insights, kpis, marts, members, models, partners, quality, reach
+from tillwise.operators.joins import hot_keys
 from tillwise.plans import merges, refresh
 from tillwise.session import input_scope, subdir
 from tillwise.sources import sinks, validate
@@ -52,47 +53,52 @@ def segment_by_member_number(spark: SparkSession, base_dir: str) -> DataFrame:
 # Stored tables: each job replaces its table and returns it as stored.
 
 def customer_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
-    return refresh.replace_table(spark, "customer_dimension", marts.customer_dimension(_sales(spark, base_dir)))
+    return refresh.replace_table(refresh.mart_store(spark, base_dir), "customer_dimension", marts.customer_dimension(_sales(spark, base_dir)))
 
 
 def monthly_performance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return refresh.replace_table(spark, "monthly_performance", marts.monthly_performance(_sales(spark, base_dir)))
+    return refresh.replace_table(refresh.mart_store(spark, base_dir), "monthly_performance", marts.monthly_performance(_sales(spark, base_dir)))
 
 
 def voucher_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return refresh.replace_table(spark, "voucher_transactions", _ledger(spark, base_dir), ["order_date"])
+    return refresh.replace_table(refresh.mart_store(spark, base_dir), "voucher_transactions", _ledger(spark, base_dir))
 
 
 def brand_performance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return refresh.replace_table(spark, "brand_performance", marts.brand_performance(_sales(spark, base_dir)))
+    return refresh.replace_table(refresh.mart_store(spark, base_dir), "brand_performance", marts.brand_performance(_sales(spark, base_dir)))
 
 
 def _ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.voucher_transactions(_sales(spark, base_dir))
 
 
+def _voucher_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return marts.voucher_lines(_sales(spark, base_dir))
+
+
 # Voucher audit.
 
 def invoice_redemptions(spark: SparkSession, base_dir: str) -> DataFrame:
     return abuse.invoice_redemptions(_ledger(spark, base_dir), CURRENT)
 
 
-def _ledger_and_dimension(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The voucher ledger segmented by the same customer dimension it is audited
-    against, so the per-customer aggregate is planned once and reused."""
+def _audit_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, list]:
+    """The month's redemptions, segmented by the same customer dimension that they are
+    audited against, and the customers with very many voucher lines. The dimension is
+    planned once, and both joins spread the customers found in one look at the lines."""
     sales = _sales(spark, base_dir)
     dim = marts.customer_dimension(sales)
-    return marts.voucher_transactions(sales, registrations=dim), dim
+    return marts.voucher_transactions(sales, registrations=dim), dim, hot_keys(marts.voucher_lines(sales), "customer_id")
 
 
 def redemption_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    txns, dim = _ledger_and_dimension(spark, base_dir)
-    return abuse.redemption_features(abuse.invoice_redemptions(txns, CURRENT), dim)
+    txns, dim, hot = _audit_inputs(spark, base_dir)
+    return abuse.redemption_features(abuse.invoice_redemptions(txns, CURRENT), dim, hot)
 
 
 def voucher_abuse(spark: SparkSession, base_dir: str) -> DataFrame:
-    txns, dim = _ledger_and_dimension(spark, base_dir)
-    return abuse.voucher_abuse(txns, dim, CURRENT)
+    txns, dim, hot = _audit_inputs(spark, base_dir)
+    return abuse.voucher_abuse(txns, dim, CURRENT, hot=hot)
 
 
 # Cohorts.
@@ -106,11 +112,11 @@ def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def birthday_user_groups(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.birthday_user_groups(_ledger(spark, base_dir))
+    return cohorts.birthday_user_groups(_voucher_lines(spark, base_dir))
 
 
 def birthday_user_value(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.birthday_user_value(_ledger(spark, base_dir))
+    return cohorts.birthday_user_value(_voucher_lines(spark, base_dir))
 
 
 def customer_revenue_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -172,7 +178,7 @@ def revenue_waterfall(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def voucher_performance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.voucher_performance(_ledger(spark, base_dir), CURRENT)
+    return kpis.voucher_performance(_voucher_lines(spark, base_dir), CURRENT)
 
 
 def activation_rate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -214,8 +220,8 @@ def welcome_multiple_use_all_time(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def welcome_redemption_lag_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    txns, dim = _ledger_and_dimension(spark, base_dir)
-    return insights.welcome_redemption_lag_histogram(txns, dim)
+    sales = _sales(spark, base_dir)
+    return insights.welcome_redemption_lag_histogram(marts.voucher_lines(sales), marts.customer_dimension(sales))
 
 
 def top_customers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -366,11 +372,11 @@ def approx_brand_heavy_hitters(spark: SparkSession, base_dir: str) -> DataFrame:
 # Stored outputs and loads.
 
 def mart_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    return refresh.mart_refresh(spark, base_dir, subdir(spark, "stores", input_scope(base_dir), "mart"))
+    return refresh.mart_refresh(spark, base_dir)
 
 
 def dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    return refresh.dashboard_refresh(spark, base_dir, subdir(spark, "stores", input_scope(base_dir)))
+    return refresh.dashboard_refresh(spark, base_dir)
 
 
 def sell_out_load_validate(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwise.config import BASE, CURRENT, POLICY, Period, VoucherPolicy
 from tillwise.operators import abuse, cohorts, kpis, marts
-from tillwise.session import subdir
+from tillwise.session import input_scope, subdir
 from tillwise.sources.store import TableStore, run_id
 from tillwise.sources.tables import read_sales
 
@@ -25,8 +25,14 @@ MART_TABLES = ["customer_dimension", "monthly_performance", "voucher_transaction
 MART_VIEWS = ["voucher_abuse", "birthday_user_value", "revenue_bridge", "same_day_activation"]
 
 
-def mart_store(spark: SparkSession, root: str | None = None) -> TableStore:
-    return TableStore(spark, root or subdir(spark, "mart"))
+def stores_root(spark: SparkSession, base_dir: str) -> str:
+    """Where the tables computed from one input folder are stored, apart from those of others."""
+    return subdir(spark, "stores", input_scope(base_dir))
+
+
+def mart_store(spark: SparkSession, base_dir: str, root: str | None = None) -> TableStore:
+    """The mart of an input folder, which table jobs and refreshes share."""
+    return TableStore(spark, f"{root or stores_root(spark, base_dir)}/mart")
 
 
 def build_mart(spark: SparkSession, sales: DataFrame, store: TableStore,
@@ -38,18 +44,16 @@ def build_mart(spark: SparkSession, sales: DataFrame, store: TableStore,
     entries["monthly_performance"] = store.write(
         marts.monthly_performance(sales, policy, registrations=dim), "monthly_performance", version)
     entries["voucher_transactions"] = store.write(
-        marts.voucher_transactions(sales, policy, registrations=dim), "voucher_transactions", version,
-        partition_by=["order_date"])
+        marts.voucher_transactions(sales, policy, registrations=dim), "voucher_transactions", version)
     entries["brand_performance"] = store.write(marts.brand_performance(sales), "brand_performance", version)
     store.publish(entries)
 
 
-def replace_table(spark: SparkSession, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+def replace_table(store: TableStore, name: str, df: DataFrame) -> DataFrame:
     """Store ``df`` as the current version of one mart table, and return that table."""
-    store = mart_store(spark)
-    entry = store.write(df, name, run_id(), partition_by)
+    entry = store.write(df, name, run_id())
     store.publish({name: entry})
-    return store.read_entry(spark, entry)
+    return store.read_entry(store.spark, entry)
 
 
 def register_mart(spark: SparkSession, sales: DataFrame, store: TableStore,
@@ -74,7 +78,7 @@ def mart_refresh(spark: SparkSession, base_dir: str, root: str | None = None) ->
     """Rebuild the mart from the sales lines in ``base_dir``; one row per
     published relation with its kind and row count."""
     sales = read_sales(spark, base_dir)
-    store = mart_store(spark, root)
+    store = mart_store(spark, base_dir, root)
     build_mart(spark, sales, store)
     relations = register_mart(spark, sales, store)
     rows = [(name, "table" if name in MART_TABLES else "view", relations[name].count())
@@ -113,9 +117,9 @@ def dashboard_refresh(spark: SparkSession, base_dir: str, root: str | None = Non
     """Store all dashboard extracts, replacing the previous ones. The mart is
     rebuilt first, so that all extracts describe the same sales lines."""
     sales = read_sales(spark, base_dir)
-    mart = mart_store(spark, None if root is None else f"{root}/mart")
+    mart = mart_store(spark, base_dir, root)
     build_mart(spark, sales, mart)
-    board = TableStore(spark, subdir(spark, "dashboard") if root is None else f"{root}/dashboard")
+    board = TableStore(spark, f"{root or stores_root(spark, base_dir)}/dashboard")
     version = run_id()
     extracts = dashboard_extracts(spark, sales, mart)
     entries = {name: board.write(df, name, version) for name, df in extracts.items()}
