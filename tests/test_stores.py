@@ -130,3 +130,21 @@ def test_dimension_upsert_equals_rebuild(spark, sf0001, scratch_dir):
     for part in (halves[1], halves[0], halves[1]):
         merges.merge_customer_dimension(spark, part, target)
     assert _bag(merges.read_customer_dimension(spark, target)) == _bag(marts.customer_dimension(sales))
+
+
+def test_a_merge_that_stops_half_way_can_be_run_again(spark, scratch_dir, monkeypatch):
+    rows = lambda *r: spark.createDataFrame(r, "k string, n long")
+    total = lambda df: df.groupBy("k").agg(F.max("n").alias("n"))
+    merge = lambda df: store.merge_by_bucket(spark, df, f"{scratch_dir}/t", "k", 4, total)
+    read = lambda: _bag(store.read_bucketed(spark, f"{scratch_dir}/t", rows(("", 0)).schema))
+    assert read() == []
+    merge(rows(*((str(k), k) for k in range(40))))
+    before, real = read(), store.write_text_once
+    monkeypatch.setattr(store, "write_text_once", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        merge(rows(("3", 100), ("new", 1)))
+    assert read() == before and len(before) == 40
+    monkeypatch.setattr(store, "write_text_once", real)
+    for _ in range(2):
+        merge(rows(("3", 100), ("new", 1)))
+        assert read() == sorted([r for r in before if r[0] != "3"] + [("3", 100), ("new", 1)], key=repr)

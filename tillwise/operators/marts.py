@@ -70,8 +70,7 @@ def monthly_performance(sales: DataFrame, policy: VoucherPolicy = POLICY,
 def voucher_lines(sales: DataFrame, policy: VoucherPolicy = POLICY) -> DataFrame:
     """Every line that used either membership voucher, with its customer key, for
     figures that don't depend on the membership status."""
-    lines = enrich.resolve_customers(sales.where(F.col("promotion_name").isin(*policy.names)))
-    return lines.select("order_date", "year", "month", "invoice_number", "line_no", "customer_id", "promotion_name", "revenue")
+    return enrich.resolve_customers(sales.where(F.col("promotion_name").isin(*policy.names)))
 
 
 def voucher_transactions(sales: DataFrame, policy: VoucherPolicy = POLICY,

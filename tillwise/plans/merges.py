@@ -1,8 +1,8 @@
 """Incremental upserts: the customer dimension from batches of sales lines, and
 the member registry from successive membership exports.
 
-Both are stored partitioned by a hash bucket of their key; a merge rewrites only
-the buckets its batch touches. Both merges are idempotent: merging the same
+Both are stored in hash buckets of their key; a merge writes new versions of only the
+buckets its batch touches and publishes them at once. Both merges are idempotent: merging the same
 batch again leaves the table unchanged.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwise.operators import marts, members
-from tillwise.sources.store import merge_by_bucket, read_bucketed
+from tillwise.sources.store import bucket_of, merge_by_bucket, publish_buckets, read_bucketed
 
 DIMENSION_BUCKETS = 64
 REGISTRY_BUCKETS = 16
@@ -71,18 +71,11 @@ def merge_member_history(spark: SparkSession, export: DataFrame, versions_target
     touched buckets from their versions: a member's new version closes its
     previous current row, and a late export that lands between two versions is
     placed in order."""
-    from tillwise.sources.store import bucket_of
-
     merge_member_exports(spark, export, versions_target, buckets)
-    touched = [r[0] for r in export.select(bucket_of("member_number", buckets).alias("b")).distinct().collect()]
-    if not touched:
-        return
-    full = T.StructType(list(export.schema.fields) + [T.StructField("bucket", T.IntegerType())])
-    versions = spark.read.schema(full).parquet(versions_target).where(F.col("bucket").isin(touched))
-    history = members.member_history_scd2(versions.drop("bucket"))
-    (history.withColumn("bucket", bucket_of("member_number", buckets))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(history_target))
+    touched = [r[0] for r in export.select(bucket_of("member_number", buckets)).distinct().collect()]
+    if touched:
+        history = members.member_history_scd2(read_bucketed(spark, versions_target, export.schema, touched))
+        publish_buckets(spark, history.withColumn("bucket", bucket_of("member_number", buckets)), history_target, touched)
 
 
 HISTORY_SCHEMA = T.StructType([

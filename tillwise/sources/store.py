@@ -5,8 +5,9 @@ set of versions at once by creating a new, numbered manifest file. A reader
 always sees the tables of one complete refresh: a failed refresh leaves the
 previous manifest current and no half-written table visible.
 
-``merge_by_bucket`` keeps an upserted table partitioned by a hash bucket of its
-key and rewrites only the buckets a batch touches.
+``merge_by_bucket`` keeps an upserted table in hash buckets of its key. It writes new
+versions of the buckets that a batch touches and publishes them in the same way, so a
+merge that stops half-way changes nothing and can be run again.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.session import shared_dir, subdir
+from tillwise.session import subdir
 
-MANIFEST_DIR = "_manifests"
+MANIFEST_DIR, BUCKET_DIR = "_manifests", "buckets"
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -71,6 +72,22 @@ def run_id() -> str:
     return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
 
 
+def _manifests(spark: SparkSession, root: str) -> list[str]:
+    return [n for n in list_names(spark, f"{root}/{MANIFEST_DIR}") if n.endswith(".json")]
+
+
+def read_manifest(spark: SparkSession, root: str) -> dict:
+    """The latest published content below ``root``; empty if there is none."""
+    names = _manifests(spark, root)
+    return json.loads(read_text(spark, f"{root}/{MANIFEST_DIR}/{names[-1]}")) if names else {}
+
+
+def add_manifest(spark: SparkSession, root: str, content: dict) -> None:
+    names = _manifests(spark, root)
+    number = int(names[-1].split(".")[0]) + 1 if names else 1
+    write_text_once(spark, f"{root}/{MANIFEST_DIR}/{number:012d}.json", json.dumps(content, sort_keys=True))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The rows from a new table in shared storage, so that later steps and lost
     executors don't compute them again. Joins with it can split a hot key."""
@@ -86,15 +103,9 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _manifest_dir(self) -> str:
-        return f"{self.root}/{MANIFEST_DIR}"
-
     def manifest(self) -> dict[str, dict]:
         """The current manifest: table name -> {path, partition_by}; empty if none."""
-        names = [n for n in list_names(self.spark, self._manifest_dir()) if n.endswith(".json")]
-        if not names:
-            return {}
-        return json.loads(read_text(self.spark, f"{self._manifest_dir()}/{names[-1]}"))
+        return read_manifest(self.spark, self.root)
 
     def exists(self) -> bool:
         return bool(self.manifest())
@@ -117,10 +128,7 @@ class TableStore:
         """Make the given versions current together with the untouched ones."""
         current = self.manifest()
         current.update(entries)
-        names = [n for n in list_names(self.spark, self._manifest_dir()) if n.endswith(".json")]
-        seq = int(names[-1].split(".")[0]) + 1 if names else 1
-        write_text_once(self.spark, f"{self._manifest_dir()}/{seq:012d}.json",
-                        json.dumps(current, sort_keys=True))
+        add_manifest(self.spark, self.root, current)
 
     def read(self, name: str) -> DataFrame:
         """The current version of ``name``, columns in their written order and types."""
@@ -141,32 +149,35 @@ def bucket_of(key_col: str, buckets: int):
 
 def merge_by_bucket(spark: SparkSession, batch: DataFrame, target: str, key_col: str, buckets: int,
                     combine: Callable[[DataFrame], DataFrame]) -> None:
-    """Upsert ``batch`` into the table at ``target``, partitioned by ``bucket``.
+    """Upsert ``batch`` into the bucketed table at ``target``.
 
-    Only buckets present in the batch are read and rewritten: ``combine`` gets
-    the union of their stored rows and the batch rows (both without ``bucket``)
-    and returns the new rows. The combined result is checkpointed to the shared
-    checkpoint folder before the overwrite, so the write never reads the
-    partitions it replaces.
+    Only buckets present in the batch are read and written: ``combine`` gets the union
+    of their stored rows and the batch rows and returns the new rows.
     """
-    shared_dir(spark)
-    batch = batch.withColumn("bucket", bucket_of(key_col, buckets))
-    touched = [r[0] for r in batch.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    rows = batch.drop("bucket")
-    if path_exists(spark, target):
-        stored = spark.read.schema(batch.schema).parquet(target).where(F.col("bucket").isin(touched))
-        rows = stored.drop("bucket").unionByName(rows)
-    merged = combine(rows).withColumn("bucket", bucket_of(key_col, buckets))
-    merged = merged.hint("rebalance", "bucket").checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(target))
-
-
-def read_bucketed(spark: SparkSession, target: str, schema) -> DataFrame:
-    """A bucket-partitioned table without its bucket column."""
-    from pyspark.sql.types import IntegerType, StructField, StructType
-
-    full = StructType(list(schema.fields) + [StructField("bucket", IntegerType())])
-    return spark.read.schema(full).parquet(target).drop("bucket")
+    touched = [r[0] for r in batch.select(bucket_of(key_col, buckets)).distinct().collect()]
+    if touched:
+        rows = read_bucketed(spark, target, batch.schema, touched).unionByName(batch)
+        publish_buckets(spark, combine(rows).withColumn("bucket", bucket_of(key_col, buckets)), target, touched)
+
+
+def publish_buckets(spark: SparkSession, rows: DataFrame, target: str, touched: list[int]) -> None:
+    """Replace the ``touched`` buckets by ``rows``, which name theirs in ``bucket``."""
+    version = run_id()
+    rows.hint("rebalance", "bucket").withColumn("version", F.lit(version)).write.mode("append").partitionBy("bucket", "version").parquet(
+        f"{target}/{BUCKET_DIR}")
+    current = read_manifest(spark, target)
+    for bucket in touched:
+        current.pop(str(bucket), None)
+        if path_exists(spark, f"{target}/{BUCKET_DIR}/bucket={bucket}/version={version}"):
+            current[str(bucket)] = version
+    add_manifest(spark, target, current)
+
+
+def read_bucketed(spark: SparkSession, target: str, schema: StructType, buckets: list[int] | None = None) -> DataFrame:
+    """The current rows of a bucketed table, or of some ``buckets``; none if it was never written."""
+    base = f"{target}/{BUCKET_DIR}"
+    paths = [f"{base}/bucket={b}/version={v}" for b, v in read_manifest(spark, target).items() if buckets is None or int(b) in buckets]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    # Reading the folders by name leaves out versions that are old or were never published.
+    return spark.read.schema(schema).parquet(*paths)
