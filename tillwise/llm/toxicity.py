@@ -115,7 +115,8 @@ def toxicity(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", text_col
     """(doc_id, score) of every row; 0.5 and more means toxic.
 
     A null or empty text, and one without lexicon entries, has 0. Repeated rows and
-    null ids are scored like others; other columns are left behind.
+    null ids are scored like others, an empty table gives no rows, and other columns are
+    left behind.
     """
     x = normalised(F.col("weight"), F.col("words"))
     return weigh(keyed_text(docs, id_col, text_col), lexicon).select("doc_id", (x / (x + lexicon.even)).alias("score"))

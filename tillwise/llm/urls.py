@@ -115,7 +115,7 @@ def ratios(strings: DataFrame, model: DataFrame, weight: float) -> DataFrame:
 def score(urls: DataFrame, model: DataFrame, url_col: str = "url", weight: float = 2.0) -> DataFrame:
     """Each input row as a struct ``row`` with its mean ratio a character, ``score``.
 
-    A null URL is scored as an empty one; repeated rows stay apart. ``weight`` says how
+    A null URL is scored as an empty one, repeated rows stay apart, and no rows give none. ``weight`` says how
     many sightings of a context outweigh the next shorter one. Each different URL is
     scored once, by joins, as the model may be larger than a task's memory.
     """
