@@ -3,6 +3,11 @@
 Each stage is a function of the session, the documents that the stage before it left,
 and the folder of the source tables. All but the last return the columns of
 ``documents``. ``run`` applies them one after the other and stores each result.
+
+Columns of any name are kept up to the last stage. A null text counts as an empty one,
+which the first stage drops as too short. Repeated rows and rows without an id are
+documents of their own: no stage takes them for near duplicates, and all of them are
+packed. Without documents every stage returns no rows.
 """
 
 from __future__ import annotations
