@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import secrets
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.config import BASE, CURRENT
-from tillwise.operators import abuse, approx, baskets, channels, cohorts, effects, enrich, insights, kpis, marts, members, models, partners, quality, reach
+from tillwise.operators import abuse, approx, baskets, channels, cohorts, effects, enrich, insights, kpis, marts, members, models, partners, quality, reach, tastes
 from tillwise.operators.joins import hot_keys
 from tillwise.plans import merges, refresh
 from tillwise.session import input_scope, subdir
@@ -326,6 +328,10 @@ def brand_journeys(spark: SparkSession, base_dir: str) -> DataFrame:
     return baskets.brand_journeys(_table(spark, base_dir, "online_purchases"))
 
 
+def new_brand_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tastes.new_brand_recommendations(_table(spark, base_dir, "online_purchases"))
+
+
 def voucher_account_rings(spark: SparkSession, base_dir: str) -> DataFrame:
     return partners.voucher_account_rings(_table(spark, base_dir, "partner_redemptions"))
 
@@ -364,6 +370,20 @@ def pseudonymous_sales_release(spark: SparkSession, base_dir: str, key: bytes |
     return channels.pseudonymous_sales_release(_sales(spark, base_dir), key or secrets.token_bytes(32))
 
 
+# All channels.
+
+def member_channel_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace the stored profiles of all members, and return them."""
+    profile = channels.member_channel_profile(_current_members(spark, base_dir), _sales(spark, base_dir), _table(spark, base_dir, "online_purchases"),
+                                              _table(spark, base_dir, "partner_redemptions"))
+    return refresh.replace_table(refresh.mart_store(spark, base_dir), "member_channel_profile", profile)
+
+
+def pseudonymous_sales_release(spark: SparkSession, base_dir: str, key: bytes | None = None) -> DataFrame:
+    """Without a ``key``, pseudonyms are good for this release only."""
+    return channels.pseudonymous_sales_release(_sales(spark, base_dir), key or secrets.token_bytes(32))
+
+
 # Approximate counts.
 
 def customer_reach_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
