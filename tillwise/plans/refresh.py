@@ -13,7 +13,6 @@ unchanged input stores the same content.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwise.config import BASE, CURRENT, POLICY, Period, VoucherPolicy
 from tillwise.operators import abuse, cohorts, kpis, marts
