@@ -370,20 +370,6 @@ def pseudonymous_sales_release(spark: SparkSession, base_dir: str, key: bytes |
     return channels.pseudonymous_sales_release(_sales(spark, base_dir), key or secrets.token_bytes(32))
 
 
-# All channels.
-
-def member_channel_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Replace the stored profiles of all members, and return them."""
-    profile = channels.member_channel_profile(_current_members(spark, base_dir), _sales(spark, base_dir), _table(spark, base_dir, "online_purchases"),
-                                              _table(spark, base_dir, "partner_redemptions"))
-    return refresh.replace_table(refresh.mart_store(spark, base_dir), "member_channel_profile", profile)
-
-
-def pseudonymous_sales_release(spark: SparkSession, base_dir: str, key: bytes | None = None) -> DataFrame:
-    """Without a ``key``, pseudonyms are good for this release only."""
-    return channels.pseudonymous_sales_release(_sales(spark, base_dir), key or secrets.token_bytes(32))
-
-
 # Approximate counts.
 
 def customer_reach_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
