@@ -3,12 +3,13 @@
 Each job handles a micro-batch in ``foreachBatch`` and stores its state as
 files under a state folder:
 
-* every batch's lines (or their pre-aggregate) are written as a delta folder
+* every batch's lines, and its customers' dates, are written as a delta folder
   of their own, keyed by the epoch id, so a replayed batch overwrites exactly
-  what its first attempt wrote;
-* merged state (the customer dimension, indexes) uses idempotent merges;
-* anything computed against state that the batch itself changes is written
-  once per epoch before that state is merged, and reused on a replay;
+  what its first attempt wrote. Nothing stored earlier is rewritten;
+* what a batch changes is told by comparing its own delta with those of earlier
+  epochs, which a replay finds unchanged;
+* customer deltas are merged into one table every few epochs, so that a long-running
+  job doesn't read ever more small files;
 * an epoch ends with a done marker; a finished epoch is never applied again.
 
 The stored output is rebuilt only for the partitions a batch touches: booking
@@ -29,18 +30,17 @@ from pyspark.sql import types as T
 from tillwise.config import CURRENT, POLICY, Period, VoucherPolicy
 from tillwise.functions import columns as C
 from tillwise.operators import abuse, marts
-from tillwise.plans import merges
-from tillwise.sources.store import (TableStore, merge_by_bucket, path_exists, read_bucketed, run_id,
-                                    write_text_once)
+from tillwise.sources.store import TableStore, list_names, path_exists, run_id, write_text_once
 
-REGISTRATION_SCHEMA = T.StructType([
-    T.StructField("customer_id", T.StringType()),
-    T.StructField("registration_date", T.DateType()),
-])
-CUSTOMER_MONTH_SCHEMA = T.StructType([
+#: Epochs between two merges of the customer deltas.
+MERGE_EVERY = 20
+#: Each customer's months with what the lines of that month say about the customer.
+CUSTOMER_MONTHS = T.StructType([
     T.StructField("customer_id", T.StringType()),
     T.StructField("year", T.IntegerType()),
     T.StructField("month", T.IntegerType()),
+    T.StructField("registration_date", T.DateType()),
+    T.StructField("is_member", T.BooleanType()),
 ])
 
 
@@ -68,26 +68,61 @@ class EpochState:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by, "epoch").parquet(self.path(name)))
 
-    def read_deltas(self, name: str, schema: T.StructType) -> DataFrame | None:
-        target = self.path(name)
-        if not path_exists(self.spark, target):
-            return None
+    def read_deltas(self, name: str, schema: T.StructType) -> DataFrame:
+        """Rows of all epochs, with theirs in ``epoch``; none before the first."""
         full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
-        return self.spark.read.schema(full).parquet(target)
+        if not path_exists(self.spark, self.path(name)):
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).parquet(self.path(name))
 
-    def write_once(self, name: str, epoch: int, compute: Callable[[], DataFrame]) -> DataFrame:
-        """The epoch's result of ``compute``, computed on the first attempt only."""
+    def write_once(self, name: str, epoch: int, compute: Callable[[], DataFrame]) -> None:
+        """Store the epoch's result of ``compute``, on the first attempt only."""
         target = self.path(name, f"epoch={epoch:012d}")
         if not path_exists(self.spark, target + "/_SUCCESS"):
-            df = compute()
-            df.write.mode("overwrite").parquet(target)
-            schema = df.schema
-        else:
-            schema = None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(target)
+            compute().write.mode("overwrite").parquet(target)
+
+
+class CustomerMonths:
+    """What the lines so far say about each customer, by booking month."""
+
+    def __init__(self, state: EpochState, merge_every: int = MERGE_EVERY):
+        self.state, self.merge_every = state, merge_every
+
+    @staticmethod
+    def _per_month(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("customer_id", "year", "month").agg(
+            F.min("registration_date").alias("registration_date"), F.max("is_member").alias("is_member"))
+
+    def add(self, batch: DataFrame, epoch: int) -> None:
+        """Store a batch's customers; lines without a customer key count as one customer."""
+        lines = batch.select(C.customer_key().alias("customer_id"), "year", "month",
+                             C.registration_date("created_date").alias("registration_date"),
+                             F.col("customer_number").isNotNull().alias("is_member"))
+        self.state.write_delta("customers", epoch, self._per_month(lines), [])
+        if (epoch + 1) % self.merge_every == 0:
+            self.state.write_once("merged_customers", epoch, lambda: self._per_month(self.read(epoch)))
+
+    def read(self, epoch: int) -> DataFrame:
+        """Rows of all epochs up to ``epoch``, with theirs in ``epoch``."""
+        spark, merged = self.state.spark, self.state.path("merged_customers")
+        deltas = self.state.read_deltas("customers", CUSTOMER_MONTHS).where(F.col("epoch") <= epoch)
+        # An epoch never reads its own merge, so that a replay sees what its first attempt saw.
+        earlier = [n for n in list_names(spark, merged) if int(n.split("=")[1]) < epoch and path_exists(spark, f"{merged}/{n}/_SUCCESS")]
+        if not earlier:
+            return deltas
+        last = int(earlier[-1].split("=")[1])
+        base = spark.read.schema(CUSTOMER_MONTHS).parquet(f"{merged}/{earlier[-1]}").withColumn("epoch", F.lit(last).cast("long"))
+        return deltas.where(F.col("epoch") > last).unionByName(base)
+
+    def touched_months(self, epoch: int) -> list[tuple]:
+        """Months with lines in the epoch, and all months of customers whose registration it moves earlier."""
+        rows = self.read(epoch)
+        new = rows.where(F.col("epoch") == epoch)
+        dates = new.where("registration_date IS NOT NULL").groupBy("customer_id").agg(F.min("registration_date").alias("new_date"))
+        known = rows.where(F.col("epoch") < epoch).join(dates, "customer_id").groupBy("customer_id", "new_date").agg(
+            F.min("registration_date").alias("old_date"), F.collect_set(F.struct("year", "month")).alias("months"))
+        moved = known.where("old_date IS NULL OR new_date < old_date").select(F.inline("months"))
+        return [tuple(r) for r in new.select("year", "month").union(moved).distinct().collect()]
 
 
 def _null_safe_in(cols: list[str], values: list[tuple]) -> Column:
@@ -112,52 +147,23 @@ def monthly_performance_handler(spark: SparkSession, state_root: str, output: st
     """``foreachBatch`` handler keeping the monthly fact table at ``output``,
     partitioned by booking month, equal to the batch job over all lines so far."""
     state = EpochState(spark, state_root)
-    regs_path, index_path = state.path("registrations"), state.path("customer_months")
+    customers = CustomerMonths(state)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         if state.done(epoch):
             return
-        batch = batch.persist()
-        try:
-            state.write_delta("lines", epoch, batch.select(*MONTHLY_LINE_COLUMNS), ["year", "month"])
-            keyed = batch.select(C.customer_key().alias("customer_id"), "year", "month",
-                                 C.registration_date("created_date").alias("registration_date"))
-            batch_regs = (keyed.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
-                          .agg(F.min("registration_date").alias("registration_date")))
-
-            def lowered() -> DataFrame:
-                # Known customers whose earliest date this batch moves earlier.
-                if not path_exists(spark, regs_path):
-                    return spark.createDataFrame([], REGISTRATION_SCHEMA)
-                stored = read_bucketed(spark, regs_path, REGISTRATION_SCHEMA).withColumnRenamed(
-                    "registration_date", "stored_date")
-                return (batch_regs.join(stored, "customer_id", "inner")
-                        .where(F.col("registration_date").isNotNull()
-                               & (F.col("stored_date").isNull()
-                                  | (F.col("registration_date") < F.col("stored_date"))))
-                        .select("customer_id", "registration_date"))
-
-            changed = state.write_once("changed", epoch, lowered)
-            merge_by_bucket(spark, keyed.where(F.col("customer_id").isNotNull())
-                            .select("customer_id", "year", "month"),
-                            index_path, "customer_id", 64, lambda rows: rows.distinct())
-            merge_by_bucket(spark, batch_regs, regs_path, "customer_id", 64,
-                            lambda rows: rows.groupBy("customer_id")
-                            .agg(F.min("registration_date").alias("registration_date")))
-            index = read_bucketed(spark, index_path, CUSTOMER_MONTH_SCHEMA)
-            moved = index.join(changed.select("customer_id"), "customer_id", "left_semi").select("year", "month")
-            months = [tuple(r) for r in batch.select("year", "month").union(moved).distinct().collect()]
-            if months:
-                lines = state.read_deltas("lines", batch.select(*MONTHLY_LINE_COLUMNS).schema)
-                lines = lines.where(_null_safe_in(["year", "month"], months)).drop("epoch")
-                regs = read_bucketed(spark, regs_path, REGISTRATION_SCHEMA)
-                fact = marts.monthly_performance(lines, policy, registrations=regs)
-                (fact.hint("rebalance", "year", "month")
-                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("year", "month").parquet(output))
-            state.mark_done(epoch)
-        finally:
-            batch.unpersist()
+        lines = batch.select(*MONTHLY_LINE_COLUMNS)
+        state.write_delta("lines", epoch, lines, ["year", "month"])
+        customers.add(batch, epoch)
+        months = customers.touched_months(epoch)
+        if months:
+            stored = state.read_deltas("lines", lines.schema).where(_null_safe_in(["year", "month"], months)).drop("epoch")
+            dates = customers.read(epoch).groupBy("customer_id").agg(F.min("registration_date").alias("registration_date"))
+            fact = marts.monthly_performance(stored, policy, registrations=dates)
+            (fact.hint("rebalance", "year", "month")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("year", "month").parquet(output))
+        state.mark_done(epoch)
 
     return handle
 
@@ -258,67 +264,58 @@ def voucher_abuse_handler(spark: SparkSession, state_root: str, verdicts_root: s
                           policy: VoucherPolicy = POLICY) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` handler keeping the audited month's abuse verdicts current.
 
-    The customer dimension is merged from every batch; the month's verdicts are
+    Every batch adds to what is known of the customers; the month's verdicts are
     rebuilt from its stored voucher lines and published as a new version, and
     the difference to the previous verdicts is written as revisions
     (``added``, ``withdrawn``, ``changed``) under the epoch id.
     """
     state = EpochState(spark, state_root)
-    dim_path = state.path("customer_dimension")
+    customers = CustomerMonths(state)
     store = TableStore(spark, verdicts_root)
     month_key = period.year * 100 + period.month
 
     def handle(batch: DataFrame, epoch: int) -> None:
         if state.done(epoch):
             return
-        batch = batch.persist()
-        try:
-            vouchers = (batch.where(F.col("promotion_name").isin(*policy.names))
-                        .select(*VOUCHER_LINE_COLUMNS)
-                        .withColumn("order_month", (F.year("order_date") * 100 + F.month("order_date")).cast("int")))
-            state.write_delta("vouchers", epoch, vouchers, ["order_month"])
-            merges.merge_customer_dimension(spark, batch, dim_path)
-            stored = state.read_deltas("vouchers", VOUCHER_DELTA_SCHEMA)
-            if stored is None:
-                stored = spark.createDataFrame([], VOUCHER_DELTA_SCHEMA).withColumn("epoch", F.lit(0).cast("long"))
-            month_lines = stored.where(F.col("order_month") == month_key).drop("order_month", "epoch")
-            dim = merges.read_customer_dimension(spark, dim_path)
-            txns = marts.voucher_transactions(month_lines, policy, registrations=dim)
-            verdicts = abuse.voucher_abuse(txns, dim, period, policy)
-            previous = store.read("voucher_abuse") if store.exists() else None
-
-            def revisions() -> DataFrame:
-                new = verdicts.withColumn("_new", F.lit(True))
-                if previous is None:
-                    return new.withColumn("change", F.lit("added")).drop("_new")
-                old = previous.withColumn("_old", F.lit(True))
-                on = [new[k].eqNullSafe(old[k]) for k in VERDICT_KEYS]
-                cond = on[0]
-                for c in on[1:]:
-                    cond = cond & c
-                both = new.join(old, cond, "full_outer")
-                cols = [F.coalesce(new[c], old[c]).alias(c) if c in VERDICT_KEYS
-                        else F.when(new["_new"].isNotNull(), new[c]).otherwise(old[c]).alias(c)
-                        for c in abuse.ABUSE_COLUMNS]
-                change = (F.when(old["_old"].isNull(), F.lit("added"))
-                          .when(new["_new"].isNull(), F.lit("withdrawn"))
-                          .when(~(new["fraud_reason"].eqNullSafe(old["fraud_reason"])
-                                  & new["revenue"].eqNullSafe(old["revenue"])
-                                  & new["days_since_registration"].eqNullSafe(old["days_since_registration"])
-                                  & new["registration_date"].eqNullSafe(old["registration_date"])
-                                  & new["is_member"].eqNullSafe(old["is_member"])), F.lit("changed")))
-                return both.select(*cols, change.alias("change")).where(F.col("change").isNotNull())
-
-            state.write_once("revisions", epoch, revisions)
-            entry = store.write(verdicts, "voucher_abuse", f"{epoch:012d}-{run_id()}")
-            store.publish({"voucher_abuse": entry})
-            state.mark_done(epoch)
-        finally:
-            batch.unpersist()
+        vouchers = (batch.where(F.col("promotion_name").isin(*policy.names))
+                    .select(*VOUCHER_LINE_COLUMNS)
+                    .withColumn("order_month", (F.year("order_date") * 100 + F.month("order_date")).cast("int")))
+        state.write_delta("vouchers", epoch, vouchers, ["order_month"])
+        customers.add(batch, epoch)
+        month_lines = (state.read_deltas("vouchers", VOUCHER_DELTA_SCHEMA)
+                       .where(F.col("order_month") == month_key).drop("order_month", "epoch"))
+        # Only the month's voucher users are looked up, however many customers there are.
+        users = month_lines.select(C.customer_key().alias("customer_id")).distinct()
+        dim = customers.read(epoch).join(users, "customer_id", "left_semi").groupBy("customer_id").agg(
+            F.min("registration_date").alias("registration_date"), F.max("is_member").alias("is_member"))
+        txns = marts.voucher_transactions(month_lines, policy, registrations=dim)
+        previous = store.read("voucher_abuse") if store.exists() else None
+        entry = store.write(abuse.voucher_abuse(txns, dim, period, policy), "voucher_abuse", f"{epoch:012d}-{run_id()}")
+        state.write_once("revisions", epoch, lambda: revisions(store.read_entry(spark, entry), previous))
+        store.publish({"voucher_abuse": entry})
+        state.mark_done(epoch)
 
     return handle
 
 
+def revisions(verdicts: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """Verdicts ``added``, ``withdrawn`` or ``changed`` since the previous ones."""
+    if previous is None:
+        return verdicts.withColumn("change", F.lit("added"))
+    new, old = verdicts.withColumn("_new", F.lit(True)), previous.withColumn("_old", F.lit(True))
+    same_key, same_values = F.lit(True), F.lit(True)
+    for name in abuse.ABUSE_COLUMNS:
+        equal = new[name].eqNullSafe(old[name])
+        if name in VERDICT_KEYS:
+            same_key = same_key & equal
+        else:
+            same_values = same_values & equal
+    change = (F.when(old["_old"].isNull(), "added").when(new["_new"].isNull(), "withdrawn")
+              .when(~same_values, "changed"))
+    values = [F.when(new["_new"].isNotNull(), new[c]).otherwise(old[c]).alias(c) for c in abuse.ABUSE_COLUMNS]
+    return new.join(old, same_key, "full_outer").select(*values, change.alias("change")).where("change IS NOT NULL")
+
+
 def read_verdicts(spark: SparkSession, verdicts_root: str) -> DataFrame:
     """The current published verdicts."""
     return TableStore(spark, verdicts_root).read("voucher_abuse")
