@@ -15,12 +15,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.config import BASE, CURRENT, POLICY, Period, VoucherPolicy
 from tillwise.functions import columns as C
 from tillwise.operators.topk import top_k
+from tillwise.sources.store import stored
 
 RFM_FEATURES = ["recency_days", "frequency", "monetary"]
 
@@ -261,6 +262,23 @@ def brand_recommendations(sales: DataFrame, k: int = 5, before: dt.date | None =
     return _score_brands(brand_affinity(sales, before=before), k, prior_strength)
 
 
+ANOMALY_MEASURES = {"revenue": "z_amount", "discount_gap": "z_discount", "uses_in_month": "z_frequency"}
+
+
+def _medians(rows: DataFrame, measures: dict[str, Column], policy: VoucherPolicy) -> dict[str, Column]:
+    """Median of each measure for the row's voucher; the few values are read once and become constants."""
+    found = rows.groupBy("promotion_name").agg(
+        *[F.percentile_approx(value.cast("double"), 0.5, 10000).alias(name) for name, value in measures.items()]).collect()
+    by_voucher = {r["promotion_name"]: r for r in found}
+    out = {}
+    for name in measures:
+        out[name] = F.lit(None).cast("double")
+        for voucher in policy.names:
+            if voucher in by_voucher:
+                out[name] = F.when(F.col("promotion_name") == voucher, F.lit(by_voucher[voucher][name])).otherwise(out[name])
+    return out
+
+
 def redemption_anomaly_scores(sales: DataFrame, products: DataFrame, promotions: DataFrame,
                               policy: VoucherPolicy = POLICY, threshold: float = 3.5) -> DataFrame:
     """Score each positive voucher redemption (invoice level) for unusual
@@ -269,47 +287,35 @@ def redemption_anomaly_scores(sales: DataFrame, products: DataFrame, promotions:
     that month. Each is a robust z-score (distance to the voucher's median in
     scaled median absolute deviations, from mergeable quantile sketches); the
     score is their Euclidean norm and a redemption is flagged above
-    ``threshold``."""
+    ``threshold``.
+
+    The invoices are summed up once and stored; medians and scores read them from there."""
     lines = (sales.where(F.col("promotion_name").isin(*policy.names) & (F.col("revenue") > 0))
              .withColumn("customer_id", C.customer_key())
              .join(products.select("sku", "list_price"), "sku", "left")
              .join(promotions.select("promotion_name", "discount_pct"), "promotion_name", "left"))
-    inv = (lines.groupBy("order_date", "invoice_number", "customer_id", "promotion_name")
-           .agg(F.sum("revenue").cast("double").alias("revenue"),
-                F.sum(F.col("quantity") * F.col("list_price")).cast("double").alias("list_value"),
-                F.max("discount_pct").alias("nominal_discount_pct"))
-           .withColumn("month_start", F.trunc("order_date", "month")))
-    inv = inv.withColumn("effective_discount_pct",
-                         F.when(F.col("list_value") > 0,
-                                100.0 * (1.0 - F.col("revenue") / F.col("list_value"))))
-    monthly = (inv.groupBy("customer_id", "promotion_name", "month_start")
-               .agg(F.countDistinct("invoice_number").alias("uses_in_month"))
-               .withColumnRenamed("customer_id", "m_customer_id")
-               .withColumnRenamed("promotion_name", "m_promotion_name")
-               .withColumnRenamed("month_start", "m_month_start"))
-    inv = (inv.join(monthly, inv["customer_id"].eqNullSafe(monthly["m_customer_id"])
-                    & (inv["promotion_name"] == monthly["m_promotion_name"])
-                    & (inv["month_start"] == monthly["m_month_start"]), "left")
-           .drop("m_customer_id", "m_promotion_name", "m_month_start"))
-    inv = inv.withColumn("discount_gap", F.col("effective_discount_pct") - F.col("nominal_discount_pct"))
-    metrics = {"revenue": "z_amount", "discount_gap": "z_discount", "uses_in_month": "z_frequency"}
-    med = inv.groupBy("promotion_name").agg(
-        *[F.percentile_approx(F.col(m).cast("double"), 0.5, 10000).alias(f"med_{m}") for m in metrics])
-    inv = inv.join(med, "promotion_name", "left")
-    for m in metrics:
-        inv = inv.withColumn(f"dev_{m}", F.abs(F.col(m).cast("double") - F.col(f"med_{m}")))
-    mad = inv.groupBy("promotion_name").agg(
-        *[F.percentile_approx(f"dev_{m}", 0.5, 10000).alias(f"mad_{m}") for m in metrics])
-    inv = inv.join(mad, "promotion_name", "left")
-    for m, z in metrics.items():
+    invoices = stored(lines.groupBy("order_date", "invoice_number", "customer_id", "promotion_name").agg(
+        F.sum("revenue").cast("double").alias("revenue"),
+        F.sum(F.col("quantity") * F.col("list_price")).cast("double").alias("list_value"),
+        F.max("discount_pct").alias("nominal_discount_pct")), "voucher-invoices")
+    month = ["customer_id", "promotion_name", "month_start"]
+    invoices = invoices.withColumn("month_start", F.trunc("order_date", "month")).withColumn(
+        "effective_discount_pct", F.when(F.col("list_value") > 0, 100.0 * (1.0 - F.col("revenue") / F.col("list_value"))))
+    monthly = invoices.groupBy(month).agg(F.countDistinct("invoice_number").alias("uses_in_month"))
+    same = F.expr(" AND ".join(f"i.{c} <=> m.{c}" for c in month))
+    rows = stored(invoices.alias("i").join(monthly.alias("m"), same, "left").select(
+        "order_date", "invoice_number", "i.customer_id", "i.promotion_name", "revenue", "effective_discount_pct", "nominal_discount_pct",
+        "uses_in_month", (F.col("effective_discount_pct") - F.col("nominal_discount_pct")).alias("discount_gap")), "voucher-measures")
+    medians = _medians(rows, {m: F.col(m) for m in ANOMALY_MEASURES}, policy)
+    distances = {m: F.col(m) - medians[m] for m in ANOMALY_MEASURES}
+    spreads = _medians(rows, {m: F.abs(d) for m, d in distances.items()}, policy)
+    for m, z in ANOMALY_MEASURES.items():
         # Most customers redeem once a month, so that deviation is often zero.
-        scale = F.greatest(F.col(f"mad_{m}") * F.lit(1.4826), F.lit(1.0 if m == "uses_in_month" else 0.0))
-        inv = inv.withColumn(z, F.when(scale > 0, (F.col(m).cast("double") - F.col(f"med_{m}")) / scale)
-                             .otherwise(F.lit(0.0)))
-    score = F.sqrt(sum(F.coalesce(F.col(z), F.lit(0.0)) * F.coalesce(F.col(z), F.lit(0.0))
-                       for z in metrics.values()))
-    return (inv.withColumn("anomaly_score", score)
+        scale = F.greatest(spreads[m] * 1.4826, F.lit(1.0 if m == "uses_in_month" else 0.0))
+        rows = rows.withColumn(z, F.when(scale > 0, distances[m] / scale).otherwise(0.0))
+    squares = [F.coalesce(F.col(z) * F.col(z), F.lit(0.0)) for z in ANOMALY_MEASURES.values()]
+    return (rows.withColumn("anomaly_score", F.sqrt(sum(squares)))
             .select("order_date", "invoice_number", "customer_id", "promotion_name", "revenue",
                     "effective_discount_pct", "nominal_discount_pct", "uses_in_month",
-                    *metrics.values(), "anomaly_score",
+                    *ANOMALY_MEASURES.values(), "anomaly_score",
                     (F.col("anomaly_score") > threshold).alias("is_anomaly")))

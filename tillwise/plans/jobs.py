@@ -15,7 +15,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.config import BASE, CURRENT
-from tillwise.operators import abuse, approx, baskets, channels, cohorts, effects, enrich, insights, kpis, marts, members, models, partners, quality, reach, tastes
+from tillwise.operators import abuse, approx, audits, baskets, channels, cohorts, effects, enrich, insights, kpis, marts, members, models, partners, quality, reach, tastes
 from tillwise.operators.joins import hot_keys
 from tillwise.plans import merges, refresh
 from tillwise.session import input_scope, subdir
@@ -340,6 +340,10 @@ def partner_voucher_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return partners.partner_voucher_validation(_table(spark, base_dir, "partner_redemptions"), read_registry(spark, base_dir))
 
 
+def partner_reversal_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.partner_reversal_risk(_table(spark, base_dir, "partner_redemptions"))
+
+
 def voucher_retention_effect(spark: SparkSession, base_dir: str) -> DataFrame:
     return effects.voucher_retention_effect(_sales(spark, base_dir), BASE, CURRENT)
 
