@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import pytest
 
+from tests.sales_rows import sales_frame
+from tillwise.operators import quality
 from tillwise.plans import jobs
 
 CORE = ["customer_dimension", "monthly_performance", "voucher_transactions", "brand_performance",
@@ -57,3 +59,16 @@ def test_discount_check_sums_before_the_catalog_lookup(spark, sf001):
     assert "loaded_at" not in scan and "created_date" not in scan
     pushed = scan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
     assert "promotion_name" in pushed and "revenue" in pushed
+
+
+def test_lines_without_copies_are_not_shuffled_whole(spark):
+    rows = [dict(invoice_number=f"I{i}", order_date="2023-12-01", revenue=i) for i in range(50)]
+    sales = sales_frame(spark, rows + [dict(rows[7], line_no=1)])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        copies = quality.exact_duplicate_lines(sales)
+        assert [(r["invoice_number"], r["copies"], r["loads"]) for r in copies.collect()] == [("I7", 2, 1)]
+        # A sort-merge join would shuffle every line with all its columns, however few have copies.
+        assert "SortMergeJoin" not in plan(copies)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

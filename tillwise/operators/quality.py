@@ -12,6 +12,9 @@ from tillwise.functions import columns as C
 from tillwise.sources.tables import SALES_COLUMNS
 
 MONEY = "decimal(28,2)"
+#: Where a line's hash is kept in the filter of repeated hashes: its word, and its bits there.
+HASH_WORD = "shiftrightunsigned(line_hash, 44)"
+HASH_BITS = " | ".join(f"shiftleft(1L, int(shiftright(line_hash, {n}) & 63))" for n in (0, 6, 12))
 
 
 def registration_date_conflicts(sales: DataFrame) -> DataFrame:
@@ -47,16 +50,25 @@ def data_quality_profile(sales: DataFrame) -> DataFrame:
     return counts.join(distinct, "column_name").select("column_name", "rows", "nulls", "distinct_values", "unreadable")
 
 
+def _repeated_hashes(hashed: DataFrame) -> DataFrame:
+    """A Bloom filter over the values of ``line_hash`` that occur more than once: at most
+    2^20 rows, each a word of 64 bits in which a hash sets up to three."""
+    repeated = hashed.groupBy("line_hash").count().where("count > 1")
+    return repeated.groupBy(F.expr(HASH_WORD).alias("word")).agg(F.bit_or(F.expr(HASH_BITS)).alias("bits"))
+
+
 def exact_duplicate_lines(sales: DataFrame) -> DataFrame:
     """Groups of lines equal in every column but the load time (NULLs equal),
     with more than one row: copies, distinct loads and first and last load.
 
-    Only hashes of the lines are counted at first; whole lines are compared where one
-    occurs more than once."""
+    Only hashes of the lines are shuffled at first. A small filter of those that occur more
+    than once then goes to every task, so that of the whole lines only likely copies are
+    shuffled, to be compared column by column."""
     keys = [c for c in SALES_COLUMNS if c != "loaded_at"]
     hashed = sales.withColumn("line_hash", F.xxhash64(*keys))
-    repeated = hashed.groupBy("line_hash").count().where("count > 1")
-    return (hashed.join(repeated, "line_hash", "left_semi").groupBy(*keys)
+    likely = (hashed.withColumn("word", F.expr(HASH_WORD)).join(F.broadcast(_repeated_hashes(hashed)), "word")
+              .where(f"bits & ({HASH_BITS}) = ({HASH_BITS})"))
+    return (likely.groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.countDistinct("loaded_at").alias("loads"),
                  F.min("loaded_at").alias("first_loaded_at"),
