@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.sales_rows import sales_frame
-from tillwise.operators import quality
+from tillwise.operators import marts, quality
 from tillwise.plans import jobs
 
 CORE = ["customer_dimension", "monthly_performance", "voucher_transactions", "brand_performance",
@@ -72,3 +72,11 @@ def test_lines_without_copies_are_not_shuffled_whole(spark):
         assert "SortMergeJoin" not in plan(copies)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_customers_without_a_date_stay_out_of_the_lookup(spark):
+    sales = sales_frame(spark, [dict(invoice_number="I1", order_date="2023-12-01", revenue=1),
+                                dict(invoice_number="I2", order_date="2023-12-01", customer_number="M1", created_date="1/2/2020", revenue=1)])
+    facts = marts.monthly_performance(sales, registrations=marts.customer_dimension(sales))
+    assert "isnotnull(registration_date" in plan(facts)
+    assert {r["dynamic_customer_type"]: r["orders"] for r in facts.collect()} == {"Non-member": 1, "Old member": 1}

@@ -57,9 +57,11 @@ def attach_customer_registration(lines: DataFrame, registrations: DataFrame) ->
 
     Plain equality: a NULL key never matches. The registration side has one row
     per key; lines of a key holding a large share of all lines (a shared house
-    card) are salted over many tasks instead of being shuffled into one.
+    card) are salted over many tasks instead of being shuffled into one. Customers
+    without a date, as nearly all guests are, would add nothing and stay out of the join.
     """
-    return skew_safe_join(lines, registrations, "customer_id", "left")
+    dated = registrations.where("customer_id IS NOT NULL AND registration_date IS NOT NULL")
+    return skew_safe_join(lines, dated, "customer_id", "left")
 
 
 def segment_by_dimension(sales: DataFrame, guest_prefix: str = GUEST_PREFIX) -> DataFrame:

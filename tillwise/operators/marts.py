@@ -46,8 +46,7 @@ def segmented_lines(sales: DataFrame, registrations: DataFrame | None = None,
     if registrations is None:
         registrations = enrich.earliest_registration(sales, guest_prefix)
     else:
-        registrations = (registrations.where(F.col("customer_id").isNotNull())
-                         .select("customer_id", "registration_date"))
+        registrations = registrations.select("customer_id", "registration_date")
     lines = enrich.resolve_customers(sales, guest_prefix)
     return (enrich.attach_customer_registration(lines, registrations)
             .withColumn("dynamic_customer_type", C.segment("registration_date")))
@@ -81,8 +80,7 @@ def voucher_transactions(sales: DataFrame, policy: VoucherPolicy = POLICY,
     if registrations is None:
         registrations = enrich.earliest_registration(sales)
     else:
-        registrations = (registrations.where(F.col("customer_id").isNotNull())
-                         .select("customer_id", "registration_date"))
+        registrations = registrations.select("customer_id", "registration_date")
     return (enrich.attach_customer_registration(voucher_lines(sales, policy), registrations)
             .select("order_date", "invoice_number", "customer_id", "promotion_name", "revenue",
                     C.segment("registration_date").alias("dynamic_customer_type")))
