@@ -84,6 +84,21 @@ def test_recommendation_candidates_are_exact(spark):
         assert list(got[got.customer_number == member].sort_values("rank")["brand"]) == best
 
 
+def test_all_prior_strengths_are_tried_in_one_pass(spark, sales):
+    cutoff, grid, jobs = dt.date(2023, 12, 1), (1000.0, 1.0, 30.0, 5.0), []
+    for tried in (grid[:1], grid):
+        group = f"prior-strength-{len(tried)}"
+        spark.sparkContext.setJobGroup(group, group)
+        best = models.fit_prior_strength(sales, cutoff, 2, tried)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[1] < 2 * jobs[0]
+    train = models.brand_affinity(sales, before=dt.date(2023, 11, 1))
+    truth = models.brand_affinity(sales, before=cutoff, since=dt.date(2023, 11, 1))
+    rates = [models.hit_rate(models._score_brands(train, 2, m), truth) for m in grid]
+    assert best == grid[rates.index(max(rates))]
+
+
 def test_anomaly_scores_flag_a_made_up_outlier(spark, sf001):
     sales = read_sales(spark, sf001)
     # A made-up redemption far above every real one.

@@ -15,7 +15,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.config import BASE, CURRENT, POLICY, Period, VoucherPolicy
@@ -182,9 +182,9 @@ def brand_affinity(sales: DataFrame, before: dt.date | None = None,
             .agg(F.count(F.lit(1)).cast("double").alias("strength")))
 
 
-def _score_brands(affinity: DataFrame, k: int, prior_strength: float) -> DataFrame:
-    """Top-k brands per member by smoothed share: (own lines of the brand + m *
-    global share) / (own lines + m).
+def _brand_candidates(affinity: DataFrame, k: int) -> DataFrame:
+    """Each member's possible top-k brands with the member's lines of the brand
+    (``strength``), the brand's overall ``share`` and all ``lines`` of the member.
 
     A brand the member never bought scores ``m * share / (n + m)``, which orders
     unbought brands by global share alone, so only the k globally leading brands
@@ -199,17 +199,26 @@ def _score_brands(affinity: DataFrame, k: int, prior_strength: float) -> DataFra
     per_member = affinity.groupBy("customer_number").agg(F.sum("strength").alias("lines"))
     own = (affinity.join(shares, "brand")
            .select("customer_number", "brand", "strength", "share"))
-    m = F.lit(float(prior_strength))
     if leaders:
         leader_array = F.array(*[F.struct(F.lit(b).alias("brand"), F.lit(p).alias("share")) for b, p in leaders])
         lead = (per_member.select("customer_number", F.explode(leader_array).alias("l"))
                 .select("customer_number", F.col("l.brand").alias("brand"), F.lit(0.0).alias("strength"),
                         F.col("l.share").alias("share")))
         own = own.unionByName(lead)
-    cand = (own.groupBy("customer_number", "brand")
+    return (own.groupBy("customer_number", "brand")
             .agg(F.max("strength").alias("strength"), F.max("share").alias("share"))
-            .join(per_member, "customer_number")
-            .withColumn("score", (F.col("strength") + m * F.col("share")) / (F.col("lines") + m)))
+            .join(per_member, "customer_number"))
+
+
+def _smoothed_share(prior_strength: float) -> Column:
+    """(own lines of the brand + m * global share) / (own lines + m)."""
+    m = F.lit(float(prior_strength))
+    return (F.col("strength") + m * F.col("share")) / (F.col("lines") + m)
+
+
+def _score_brands(affinity: DataFrame, k: int, prior_strength: float) -> DataFrame:
+    """Top-k brands per member by smoothed share."""
+    cand = _brand_candidates(affinity, k).withColumn("score", _smoothed_share(prior_strength))
     ranked = top_k(cand, ["customer_number"], [F.col("score").desc(), F.col("brand").asc()], k)
     return ranked.select("customer_number", F.col("rank").cast("int").alias("rank"), "brand", "score")
 
@@ -232,17 +241,23 @@ PRIOR_GRID = (1.0, 10.0, 100.0, 1000.0)
 
 def fit_prior_strength(sales: DataFrame, cutoff: dt.date, k: int = 5, grid=PRIOR_GRID) -> float:
     """Pick the prior strength with the best hit rate on the month before
-    ``cutoff``, training on lines before that month."""
+    ``cutoff``, training on lines before that month; the first of equals.
+
+    The candidates don't depend on the strength, so they are found once and ranked
+    under every strength of the grid in the same pass."""
     valid_start = (cutoff - dt.timedelta(days=1)).replace(day=1)
-    train = brand_affinity(sales, before=valid_start).persist()
-    truth = brand_affinity(sales, before=cutoff, since=valid_start)
-    best, best_rate = grid[-1], -1.0
-    for m in grid:
-        rate = hit_rate(_score_brands(train, k, m), truth)
-        if rate > best_rate:
-            best, best_rate = m, rate
-    train.unpersist()
-    return best
+    train = stored(brand_affinity(sales, before=valid_start), "brand-affinity")
+    later = stored(brand_affinity(sales, before=cutoff, since=valid_start).select(
+        "customer_number", "brand", F.lit(True).alias("bought")), "later-brands")
+    cand = (_brand_candidates(train, k).join(later.select("customer_number").distinct(), "customer_number", "left_semi")
+            .join(later, ["customer_number", "brand"], "left"))
+    ranks = [F.row_number().over(Window.partitionBy("customer_number").orderBy(_smoothed_share(m).desc(), F.col("brand").asc()))
+             for m in grid]
+    ranked = cand.select("customer_number", "bought", *[r.alias(f"rank_{i}") for i, r in enumerate(ranks)])
+    hits = (ranked.where("bought").groupBy("customer_number")
+            .agg(*[(F.min(f"rank_{i}") <= k).alias(f"hit_{i}") for i in range(len(grid))])
+            .agg(*[F.count_if(f"hit_{i}") for i in range(len(grid))]).first())
+    return grid[max(range(len(grid)), key=lambda i: hits[i])]
 
 
 def brand_recommendations(sales: DataFrame, k: int = 5, before: dt.date | None = None,
@@ -259,7 +274,7 @@ def brand_recommendations(sales: DataFrame, k: int = 5, before: dt.date | None =
         else:
             cutoff = (last.replace(day=1) if before is None else before)
             prior_strength = fit_prior_strength(sales, cutoff, k)
-    return _score_brands(brand_affinity(sales, before=before), k, prior_strength)
+    return _score_brands(stored(brand_affinity(sales, before=before), "brand-affinity"), k, prior_strength)
 
 
 ANOMALY_MEASURES = {"revenue": "z_amount", "discount_gap": "z_discount", "uses_in_month": "z_frequency"}
