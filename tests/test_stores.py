@@ -42,6 +42,9 @@ def test_dashboard_refresh_stores_thirteen_extracts(spark, sf0001, scratch_dir):
     monthly = marts.monthly_performance(sales)
     assert _bag(board.read("kpi_yoy")) == _bag(kpis.kpi_yoy(sales, BASE, CURRENT))
     assert _bag(board.read("region_revenue_yoy")) == _bag(kpis.region_revenue_yoy(monthly, BASE, CURRENT))
+    # The index is computed from the stored figures, not from the sales lines again.
+    index = refresh.dashboard_extracts(spark, sales, refresh.mart_store(spark, sf0001, scratch_dir))["performance_index"]
+    assert not any("sell_out_lines" in path for path in index.inputFiles())
 
 
 def test_table_jobs_replace_their_stored_table(spark, sf0001):

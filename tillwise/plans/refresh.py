@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.config import BASE, CURRENT, POLICY, Period, VoucherPolicy
 from tillwise.operators import abuse, cohorts, kpis, marts
 from tillwise.session import input_scope, subdir
-from tillwise.sources.store import TableStore, run_id
+from tillwise.sources.store import TableStore, run_id, stored
 from tillwise.sources.tables import read_sales
 
 MART_TABLES = ["customer_dimension", "monthly_performance", "voucher_transactions", "brand_performance"]
@@ -93,7 +93,8 @@ def dashboard_extracts(spark: SparkSession, sales: DataFrame, mart: TableStore,
     monthly = mart.read("monthly_performance")
     txns = mart.read("voucher_transactions")
     brands = mart.read("brand_performance")
-    kpi = kpis.kpi_yoy(sales, base, current)
+    # Two extracts need these few figures; stored, they are summed up from the lines only once.
+    kpi = stored(kpis.kpi_yoy(sales, base, current), "headline-kpis")
     return {
         "kpi_yoy": kpi,
         "performance_index": kpis.performance_index(kpi),
