@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.sales_rows import B, W, sales_frame
 from tillwise.config import Period
 from tillwise.operators import abuse, marts
-from tillwise.streaming import incremental
+from tillwise.streaming import incremental, jobs
 
 DECEMBER = Period(2023, 12)
 
@@ -72,3 +72,26 @@ def test_an_interrupted_epoch_is_repeated(spark, scratch_dir, monkeypatch):
     expected = marts.monthly_performance(sales_frame(spark, BATCHES[0] + BATCHES[1]))
     columns = ["year", "month", "dynamic_customer_type", "promo_category", "orders"]
     assert rows(incremental.read_monthly_output(spark, f"{scratch_dir}/out"), columns) == rows(expected, columns)
+
+
+def arrive(spark, folder, batch):
+    sales_frame(spark, batch).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_daily_voucher_revenue(spark, scratch_dir, monkeypatch):
+    seen, real = [], incremental.daily_voucher_lines
+    monkeypatch.setattr(incremental, "daily_voucher_lines", lambda lines, *a: seen.append((lines.isStreaming, lines.columns)) or real(lines, *a))
+    source, root = f"{scratch_dir}/source", f"{scratch_dir}/job"
+    many = [line("2023-12-05", f"j{k}", None) for k in range(40)]
+    odd = [line("2023-12-05", None, None, revenue=None), line("2023-12-06", "i1", "m1", revenue=None) | {"region": None},
+           line("2023-12-05", "i1", "m1", promotion=W.upper()), line("2023-12-05", "i1", "m1", promotion=None)]
+    arrive(spark, source, BATCHES[0] + many)
+    jobs.daily_voucher_revenue_stream(spark, source, root)
+    arrive(spark, source, BATCHES[1] + BATCHES[0] + odd)
+    found = jobs.daily_voucher_revenue_stream(spark, source, root)
+    sales = sales_frame(spark, BATCHES[0] * 2 + BATCHES[1] + many + odd).where(F.col("promotion_name").isin(W, B))
+    expected = sales.groupBy("order_date", "region", "promotion_name").agg(
+        F.sum("revenue").alias("revenue"), F.count("*").alias("lines"), F.countDistinct("invoice_number").alias("invoices"))
+    assert rows(found, incremental.DAILY_COLUMNS) == rows(expected, incremental.DAILY_COLUMNS)
+    # The handler is given only the columns it uses.
+    assert {len(columns) for streaming, columns in seen if not streaming} == {5}

@@ -34,7 +34,8 @@ def daily_voucher_revenue_stream(spark: SparkSession, source_dir: str, root: str
     """Keep ``root``/daily_voucher_revenue current; returns the stored table."""
     output = f"{root}/daily_voucher_revenue"
     handler = incremental.daily_voucher_revenue_handler(spark, f"{root}/state", output)
-    run_until_caught_up(start_batches(spark, source_dir, f"{root}/checkpoint", handler, max_files_per_trigger))
+    run_until_caught_up(start_batches(spark, source_dir, f"{root}/checkpoint", handler, max_files_per_trigger,
+                                      narrow=incremental.daily_voucher_lines))
     return incremental.read_daily_output(spark, output)
 
 
