@@ -95,3 +95,6 @@ def test_daily_voucher_revenue(spark, scratch_dir, monkeypatch):
     assert rows(found, incremental.DAILY_COLUMNS) == rows(expected, incremental.DAILY_COLUMNS)
     # The handler is given only the columns it uses.
     assert {len(columns) for streaming, columns in seen if not streaming} == {5}
+    # Each batch leaves one file for a sale day, however many tasks summed up its invoices.
+    files = spark.read.parquet(f"{root}/state/invoices").inputFiles()
+    assert len(files) == len({f.rsplit("/", 1)[0] for f in files})

daily_voucher_revenue_stream: keep one state file for each day and batch

Symptom: Rebuilding the days of a batch took longer with every batch, as it read thousands of tiny state files.
Evidence: Each of 12 tasks wrote a file for every sale day. Over 5.4 million lines in six batches, writing the state took 18.6 CPU seconds and reading it again 34.4, in 2191 tasks for 0.3 million rows.
Fix: The invoices of a batch are rebalanced by sale day before they are written, as the daily table already was. Adaptive execution still splits a very large day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2632 -> 766 s, shuffle 0.15 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 1.94 GB, longest task 26 -> 31 s, peak JVM execution memory of a task 72 -> 84 MB; at 6 GB of input CPU 5156 -> 2690 s, shuffle 0.77 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 17.14 -> 11.69 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 151 -> 369 MB; with hot keys, at 1 GB of input CPU 2738 -> 794 s, shuffle 0.15 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 1.95 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 72 -> 84 MB.

@@ -225,7 +225,8 @@ def daily_voucher_revenue_handler(spark: SparkSession, state_root: str, output:
                        .agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("lines")))
         per_invoice = per_invoice.persist()
         try:
-            state.write_delta("invoices", epoch, per_invoice, ["order_date"])
+            # Few files for each day, as every later batch with lines of that day reads them again.
+            state.write_delta("invoices", epoch, per_invoice.hint("rebalance", "order_date"), ["order_date"])
             days = [r[0] for r in per_invoice.select("order_date").distinct().collect()]
             if days:
                 deltas = state.read_deltas("invoices", DAILY_DELTA_SCHEMA)
