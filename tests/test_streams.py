@@ -31,6 +31,10 @@ def rows(df, columns):
     return sorted(map(str, df.select(columns).collect()))
 
 
+def arrive(spark, folder, batch):
+    sales_frame(spark, batch).coalesce(1).write.mode("append").parquet(folder)
+
+
 @pytest.fixture(params=[20, 2])
 def merge_every(request, monkeypatch):
     monkeypatch.setattr(incremental.CustomerMonths.__init__, "__defaults__", (request.param,))
@@ -51,6 +55,20 @@ def test_monthly_fact_table(spark, scratch_dir, merge_every):
     assert rows(found, incremental.MONTHLY_COLUMNS) == rows(expected, incremental.MONTHLY_COLUMNS)
 
 
+def test_monthly_stream_stores_the_sums_of_invoices(spark, scratch_dir):
+    source, root = f"{scratch_dir}/source", f"{scratch_dir}/job"
+    odd = [line(None, "i9", "m1", "no date"), line("2023-12-05", None, None, revenue=None), line("2023-12-05", None, None),
+           line("2023-12-05", "i1", None, "1/5/2023", revenue=-3) | {"region": None}]
+    first, second = BATCHES[0] * 3 + odd, BATCHES[1] + BATCHES[0]
+    for batch in (first, second):
+        arrive(spark, source, batch)
+        found = jobs.monthly_performance_stream(spark, source, root)
+    expected = marts.monthly_performance(sales_frame(spark, first + second))
+    assert rows(found, incremental.MONTHLY_COLUMNS) == rows(expected, incremental.MONTHLY_COLUMNS)
+    # Lines of an invoice that differ only in their revenue are one stored row for a batch.
+    assert spark.read.parquet(f"{root}/state/lines").count() == len(BATCHES[0]) + 3 + len(second)
+
+
 def test_abuse_verdicts_and_their_revisions(spark, scratch_dir, merge_every):
     sales = feed(spark, incremental.voucher_abuse_handler(spark, f"{scratch_dir}/state", f"{scratch_dir}/verdicts", DECEMBER))
     found = incremental.read_verdicts(spark, f"{scratch_dir}/verdicts")
@@ -74,10 +92,6 @@ def test_an_interrupted_epoch_is_repeated(spark, scratch_dir, monkeypatch):
     assert rows(incremental.read_monthly_output(spark, f"{scratch_dir}/out"), columns) == rows(expected, columns)
 
 
-def arrive(spark, folder, batch):
-    sales_frame(spark, batch).coalesce(1).write.mode("append").parquet(folder)
-
-
 def test_daily_voucher_revenue(spark, scratch_dir, monkeypatch):
     seen, real = [], incremental.daily_voucher_lines
     monkeypatch.setattr(incremental, "daily_voucher_lines", lambda lines, *a: seen.append((lines.isStreaming, lines.columns)) or real(lines, *a))

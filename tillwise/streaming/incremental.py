@@ -137,11 +137,15 @@ def _null_safe_in(cols: list[str], values: list[tuple]) -> Column:
 
 # Monthly fact table.
 
-MONTHLY_LINE_COLUMNS = ["invoice_number", "customer_number", "region", "promotion_name", "revenue",
-                        "year", "month"]
+MONTHLY_LINE_KEYS = ["invoice_number", "customer_number", "created_date", "region", "promotion_name", "year", "month"]
 MONTHLY_COLUMNS = ["year", "month", "region", "promo_category", "dynamic_customer_type", "revenue", "orders"]
 
 
+def monthly_lines(lines: DataFrame) -> DataFrame:
+    """The columns that the monthly figures need."""
+    return lines.select(*MONTHLY_LINE_KEYS, "revenue")
+
+
 def monthly_performance_handler(spark: SparkSession, state_root: str, output: str,
                                 policy: VoucherPolicy = POLICY) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` handler keeping the monthly fact table at ``output``,
@@ -152,15 +156,18 @@ def monthly_performance_handler(spark: SparkSession, state_root: str, output: st
     def handle(batch: DataFrame, epoch: int) -> None:
         if state.done(epoch):
             return
-        lines = batch.select(*MONTHLY_LINE_COLUMNS)
-        state.write_delta("lines", epoch, lines, ["year", "month"])
-        customers.add(batch, epoch)
+        # Like lines of an invoice are summed up once, as every later batch that touches their month reads them again.
+        sums = monthly_lines(batch).groupBy(*MONTHLY_LINE_KEYS).agg(F.sum("revenue").alias("revenue"))
+        state.write_delta("lines", epoch, sums, ["year", "month"])
+        lines = state.read_deltas("lines", sums.schema)
+        # What is stored tells the customers too, so the arriving files are read only once.
+        customers.add(lines.where(F.col("epoch") == epoch), epoch)
         months = customers.touched_months(epoch)
         if months:
-            stored = state.read_deltas("lines", lines.schema).where(_null_safe_in(["year", "month"], months)).drop("epoch")
+            stored = lines.where(_null_safe_in(["year", "month"], months)).drop("epoch")
             dates = customers.read(epoch).groupBy("customer_id").agg(F.min("registration_date").alias("registration_date"))
             fact = marts.monthly_performance(stored, policy, registrations=dates)
-            (fact.hint("rebalance", "year", "month")
+            (fact.withColumn("revenue", F.col("revenue").cast("decimal(28,2)")).hint("rebalance", "year", "month")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("year", "month").parquet(output))
         state.mark_done(epoch)

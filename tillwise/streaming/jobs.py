@@ -25,7 +25,8 @@ def monthly_performance_stream(spark: SparkSession, source_dir: str, root: str,
     """Keep ``root``/monthly_performance current; returns the stored table."""
     output = f"{root}/monthly_performance"
     handler = incremental.monthly_performance_handler(spark, f"{root}/state", output)
-    run_until_caught_up(start_batches(spark, source_dir, f"{root}/checkpoint", handler, max_files_per_trigger))
+    run_until_caught_up(start_batches(spark, source_dir, f"{root}/checkpoint", handler, max_files_per_trigger,
+                                      narrow=incremental.monthly_lines))
     return incremental.read_monthly_output(spark, output)
 
 
